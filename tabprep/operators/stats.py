@@ -110,55 +110,39 @@ def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def profile(df: DataFrame, continuous_from: int = 100) -> DataFrame:
-    """One row per column: describe statistics (numeric columns only), missing share,
-    distinct non-null values, and 'Continuous' when those reach ``continuous_from``."""
+    """One row per column: describe statistics (NULL for non-numeric columns), missing
+    share, distinct non-null values, and 'Continuous' when those reach ``continuous_from``.
+
+    Two passes: one aggregate without DISTINCT for the moments and quartiles, and the
+    distinct counts on their own, because mixing many DISTINCT aggregates with others
+    makes Spark expand every row once per distinct column before the moments.
+    """
     cols = df.columns
-    numeric = set(numeric_columns(df))
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.count_distinct(F.col(c)).alias(f"u{i}")]
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"z{i}"))
-        if c in numeric:
-            x = F.col(c).cast("double")
-            aggs += [
-                F.avg(x).alias(f"mean{i}"),
-                F.stddev_samp(x).alias(f"sd{i}"),
-                F.min(x).alias(f"min{i}"),
-                F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                F.max(x).alias(f"max{i}"),
-            ]
-    agg = df.agg(*aggs)
+    numeric = numeric_columns(df)
+    moments = describe(df, numeric) if numeric else None
+    aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)]
+    aggs += [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
     idx = {c: i for i, c in enumerate(cols)}
-    null_d = F.lit(None).cast("double")
-
-    def num(prefix, sub=None):
-        def pick(n):
-            if n not in numeric:
-                return null_d
-            c = F.col(f"{prefix}{idx[n]}")
-            return c[sub] if sub is not None else c
-
-        return pick
-
-    return _long_form(
-        agg,
+    nulls = _long_form(
+        df.agg(*aggs),
         cols,
         {
             "count": lambda n: F.col(f"n{idx[n]}"),
-            "mean": num("mean"),
-            "std": num("sd"),
-            "min": num("min"),
-            "q25": num("q", 0),
-            "q50": num("q", 1),
-            "q75": num("q", 2),
-            "max": num("max"),
             "missing_percent": lambda n: F.col(f"z{idx[n]}") / F.col("rows"),
-            "unique_val": lambda n: F.col(f"u{idx[n]}"),
-            "var_type": lambda n: F.when(F.col(f"u{idx[n]}") >= continuous_from, "Continuous").otherwise(
-                "Categorical"
-            ),
         },
     )
+    distinct = distinct_counts(df, cols).withColumnRenamed("distinct_count", "unique_val")
+    out = nulls.join(distinct, "column")
+    if moments is not None:
+        out = out.join(moments.drop("count"), "column", "left")
+    else:
+        for k in ("mean", "std", "min", "q25", "q50", "q75", "max"):
+            out = out.withColumn(k, F.lit(None).cast("double"))
+    var_type = F.when(F.col("unique_val") >= continuous_from, "Continuous").otherwise("Categorical")
+    return out.select(
+        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max", "missing_percent", "unique_val",
+        var_type.alias("var_type"),
+    )
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -169,15 +153,28 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return _long_form(agg, cols, {"distinct_count": lambda n: F.col(f"d{idx[n]}")})
 
 
+def _as_comparable_text(df: DataFrame, name: str) -> Column:
+    """The value as text, with -0.0 folded into 0.0 so that doubles compare by value."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, FLOAT_TYPES):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def distinct_counts_approx(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column: (column, distinct_estimate).
 
-    One pass with a fixed-size sketch per column; ``rsd`` is the relative standard deviation.
+    Values are unpivoted to (column, value) and sketched per column, so each task keeps
+    one fixed-size sketch per column and the final merges run in parallel across columns;
+    ``rsd`` is the relative standard deviation (0.01: a 5% error is five deviations out).
     """
     cols = cols or df.columns
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    idx = {c: i for i, c in enumerate(cols)}
-    return _long_form(agg, cols, {"distinct_estimate": lambda n: F.col(f"d{idx[n]}").cast("double")})
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), _as_comparable_text(df, c).alias("value")) for c in cols]))
+    )
+    est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(est, "column", "left").select("column", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"))
 
 
 def quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:

@@ -370,3 +370,97 @@ def warehouse_prep(spark, data_dir, database: str | None = None):
     df = features.standardize(df, continuous)
     df = features.one_hot(df, ONE_HOT_CODES)
     return catalog.replace_table(df, f"{database}.heart_clean")
+
+
+# ---------------------------------------------------------------- enrichment from stored pages
+
+
+def _default_pages(spark, data_dir, page_a=None, page_b=None):
+    """Page A: the smallest page id with a usable age-band table; page B: the smallest with
+    age-group list rates and both the 'men' and 'women' rates."""
+    from tabprep.plans import pages
+
+    if page_a is None:
+        page_a = pages.age_table_rates(spark, data_dir).agg(F.min("page_id")).first()[0]
+    if page_b is None:
+        sexes = pages.sex_rates(spark, data_dir).where(F.col("sex").isin("men", "women"))
+        both = sexes.groupBy("page_id").agg(F.count_distinct("sex").alias("n")).where("n = 2").select("page_id")
+        listed = pages.age_list_rates(spark, data_dir).select("page_id").distinct()
+        page_b = both.join(listed, "page_id").agg(F.min("page_id")).first()[0]
+    return page_a, page_b
+
+
+def _page_rates(spark, data_dir, page_a, page_b):
+    """rate_a(age), rate_b(age) and the men / women ratio of page B, as small frames."""
+    from tabprep.plans import pages
+
+    rate_a = pages.age_table_rates(spark, data_dir).where(F.col("page_id") == F.lit(page_a)).select(
+        F.col("age").alias("k"), F.col("rate").alias("rate_a")
+    )
+    rate_b = pages.age_list_rates(spark, data_dir).where(F.col("page_id") == F.lit(page_b)).select(
+        F.col("age").alias("k"), F.col("rate").alias("rate_b")
+    )
+    sex = pages.sex_rates(spark, data_dir).where(F.col("page_id") == F.lit(page_b))
+    ratio = sex.agg(
+        F.try_divide(F.max(F.when(F.col("sex") == "men", F.col("rate"))), F.max(F.when(F.col("sex") == "women", F.col("rate")))).alias("ratio")
+    ).first()["ratio"]
+    return rate_a, rate_b, ratio
+
+
+def _integer_age(df: DataFrame) -> DataFrame:
+    return with_numeric_age(df).withColumn("k", F.floor("age").cast("int"))
+
+
+def smoking_enrich(spark, data_dir, page_a=None, page_b=None):
+    """Two imputations of missing smoking status: smoke_source1 from page A's age-band
+    rates, smoke_source2 from page B's age-group rates scaled by men / women for sex 1."""
+    page_a, page_b = _default_pages(spark, data_dir, page_a, page_b)
+    rate_a, rate_b, ratio = _page_rates(spark, data_dir, page_a, page_b)
+    df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "sex", "smoke", "k")
+    df = df.join(rate_a, "k", "left").join(rate_b, "k", "left")
+    ratio_col = F.lit(ratio).cast("double")
+    source2 = F.when(F.col("sex") == 0, F.col("rate_b")).when(F.col("sex") == 1, F.col("rate_b") * ratio_col)
+    return df.select(
+        "exam_id",
+        "age",
+        "sex",
+        F.coalesce(F.col("smoke").cast("double"), F.col("rate_a")).alias("smoke_source1"),
+        F.coalesce(F.col("smoke").cast("double"), source2).alias("smoke_source2"),
+    )
+
+
+def smoke_lookup_inner(spark, data_dir, page_a=None, page_b=None):
+    """Both page rates attached by integer age; exams without a page-A rate are dropped
+    and the observed smoke column is not used."""
+    page_a, page_b = _default_pages(spark, data_dir, page_a, page_b)
+    rate_a, rate_b, ratio = _page_rates(spark, data_dir, page_a, page_b)
+    df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "sex", "k")
+    df = df.join(rate_a, "k", "inner").join(rate_b, "k", "left")
+    ratio_col = F.lit(ratio).cast("double")
+    source2 = F.when(ratio_col.isNotNull(), F.when(F.col("sex") == 0, F.col("rate_b")).otherwise(F.col("rate_b") * ratio_col))
+    return df.select(
+        "exam_id", "age", "sex", F.col("rate_a").alias("smoking_source1"), source2.alias("smoking_source2")
+    )
+
+
+def age_band_join(spark, data_dir, page_a=None):
+    """Each exam with the band of page A's age-band table holding its (possibly
+    fractional) age, the later row winning; exams without a band are kept with NULLs.
+
+    A band [lo, hi] with integer bounds holds age a exactly when it holds k = floor(a) and,
+    for a fractional a, k + 1 as well; so for each k the winning band for whole and for
+    fractional ages is resolved on the small band table and joined on k.
+    """
+    from tabprep.plans import pages
+
+    page_a, _ = _default_pages(spark, data_dir, page_a, -1)
+    bands = pages.age_band_rows(pages.html.table_cells(pages.pages(spark, data_dir))).where(
+        F.col("page_id") == F.lit(page_a)
+    )
+    per_k = bands.withColumn("k", F.explode(F.sequence("lo", "hi")))
+    whole = per_k.groupBy("k").agg(F.max_by(F.struct("band", "rate"), "position").alias("w"))
+    frac = per_k.where(F.col("k") < F.col("hi")).groupBy("k").agg(F.max_by(F.struct("band", "rate"), "position").alias("f"))
+    table = whole.join(frac, "k", "full")
+    df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "k").join(table, "k", "left")
+    pick = F.when(F.col("age") == F.col("k"), F.col("w")).otherwise(F.col("f"))
+    return df.select("exam_id", "age", pick["band"].alias("band"), pick["rate"].alias("rate"))
