@@ -288,14 +288,15 @@ def rule_leaderboard_best(spark, data_dir):
     return evaluation.accuracy_leaderboard(df, "target", preds).select("model", "position", "accuracy", "best")
 
 
-def _rule_clean_scikit(df: DataFrame) -> DataFrame:
-    df = with_numeric_age(df).select(*MODEL_COLUMNS)
+def _rule_clean_scikit(df: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Mode / median cleaning of the 18 model columns (``keep`` columns ride along)."""
+    df = with_numeric_age(df).select(*keep, *MODEL_COLUMNS)
     modes = clean.fit_modes(df, ["painloc", "painexer", "sex", "cp", "exang", "slope"])
     df = clean.apply_fill(df, modes)
     df = clean.replace_range_median(df, {c: r() for c, r in _RANGE_RULES.items()})
     df = clean.apply_fill(df, clean.fit_medians(df, ["thaldur", "thalach"]), cast="double")
     df = clean.sanitize_flags(df, FLAG_COLUMNS, fill_missing=True)
-    return df.select(*MODEL_COLUMNS)
+    return df.select(*keep, *MODEL_COLUMNS)
 
 
 def rule_clean(spark, data_dir):
@@ -303,8 +304,9 @@ def rule_clean(spark, data_dir):
     return _rule_clean_scikit(exams(spark, data_dir))
 
 
-def _rule_clean_spark(df: DataFrame) -> DataFrame:
-    df = with_numeric_age(df).select(*MODEL_COLUMNS)
+def _rule_clean_spark(df: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Maxima / discrete-median / fixed-value cleaning of the 18 model columns."""
+    df = with_numeric_age(df).select(*keep, *MODEL_COLUMNS)
     df = clean.apply_fill(df, clean.fit_maxima(df, MAX_COLUMNS))
     df = clean.apply_fill(df, clean.fit_discrete_medians(df, ["trestbps", "oldpeak", "thaldur", "thalach"]))
     df = clean.replace_where(
@@ -315,7 +317,7 @@ def _rule_clean_spark(df: DataFrame) -> DataFrame:
         },
     )
     df = clean.sanitize_flags(df, FLAG_COLUMNS, fill_missing=False)
-    return df.select(*MODEL_COLUMNS)
+    return df.select(*keep, *MODEL_COLUMNS)
 
 
 def rule_clean_spark_preset(spark, data_dir):
@@ -411,21 +413,32 @@ def _integer_age(df: DataFrame) -> DataFrame:
     return with_numeric_age(df).withColumn("k", F.floor("age").cast("int"))
 
 
-def smoking_enrich(spark, data_dir, page_a=None, page_b=None):
-    """Two imputations of missing smoking status: smoke_source1 from page A's age-band
-    rates, smoke_source2 from page B's age-group rates scaled by men / women for sex 1."""
+def add_smoking_sources(spark, data_dir, df: DataFrame, page_a=None, page_b=None) -> DataFrame:
+    """Add smoke_source1 (observed smoke, else page A's rate for the integer age) and
+    smoke_source2 (observed smoke, else page B's rate, times men / women when sex is 1).
+
+    ``df`` needs a numeric ``age``, ``sex`` and ``smoke``; the rate tables have one row
+    per age, so the joins keep every input row exactly once.
+    """
     page_a, page_b = _default_pages(spark, data_dir, page_a, page_b)
     rate_a, rate_b, ratio = _page_rates(spark, data_dir, page_a, page_b)
-    df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "sex", "smoke", "k")
-    df = df.join(rate_a, "k", "left").join(rate_b, "k", "left")
+    out = df.withColumn("k", F.floor("age").cast("int")).join(rate_a, "k", "left").join(rate_b, "k", "left")
     ratio_col = F.lit(ratio).cast("double")
     source2 = F.when(F.col("sex") == 0, F.col("rate_b")).when(F.col("sex") == 1, F.col("rate_b") * ratio_col)
-    return df.select(
-        "exam_id",
-        "age",
-        "sex",
-        F.coalesce(F.col("smoke").cast("double"), F.col("rate_a")).alias("smoke_source1"),
-        F.coalesce(F.col("smoke").cast("double"), source2).alias("smoke_source2"),
+    return out.withColumns(
+        {
+            "smoke_source1": F.coalesce(F.col("smoke").cast("double"), F.col("rate_a")),
+            "smoke_source2": F.coalesce(F.col("smoke").cast("double"), source2),
+        }
+    ).drop("k", "rate_a", "rate_b")
+
+
+def smoking_enrich(spark, data_dir, page_a=None, page_b=None):
+    """Two imputations of missing smoking status: smoke_source1 from page A's age-band
+    rates, smoke_source2 from page B's age-group rates scaled by men / women for sex 1."""
+    df = with_numeric_age(exams(spark, data_dir)).select("exam_id", "age", "sex", "smoke")
+    return add_smoking_sources(spark, data_dir, df, page_a, page_b).select(
+        "exam_id", "age", "sex", "smoke_source1", "smoke_source2"
     )
 
 

@@ -115,3 +115,145 @@ def table_reload(spark, data_dir, table: str | None = None):
     """Replace the stored wine table with the samples (drop and recreate) and read it back."""
     table = table or f"{fresh_database(spark, 'wine_flow')}.wine_samples"
     return catalog.replace_table(samples(spark, data_dir), table)
+
+
+# ---------------------------------------------------------------- models
+
+TEST_SEED = 42
+
+
+def _exact_parts(df: DataFrame, test_fraction: float = 0.2, seed: int = TEST_SEED):
+    """Exact-size train/test parts; rows sharing a sample_id are identical copies."""
+    parted = sampling.exact_split(df, ["sample_id"], test_fraction, seed).persist()
+    return parted.where(F.col("part") == "train").drop("part"), parted.where(F.col("part") == "test").drop("part")
+
+
+def _multinomial():
+    from pyspark.ml.classification import LogisticRegression
+
+    return LogisticRegression(family="multinomial", maxIter=100, regParam=0.0)
+
+
+def _accuracy(scored: DataFrame, label: str = "quality") -> float:
+    return scored.agg(F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0))).first()[0]
+
+
+def multiclass_logistic(spark, data_dir):
+    """Multinomial logistic model of quality on the 11 measurements with an exact 20%
+    holdout; (train_rows, test_rows, accuracy)."""
+    from tabprep.operators import models
+
+    df = samples(spark, data_dir).dropna()
+    train, test = _exact_parts(df)
+    _, scored = models.fit_and_score(train, test, MEASUREMENTS, "quality", _multinomial())
+    acc = _accuracy(scored)
+    return spark.createDataFrame(
+        [(train.count(), test.count(), float(acc))], "train_rows bigint, test_rows bigint, accuracy double"
+    )
+
+
+def noisy_accuracy(model, test: DataFrame, feature_cols: list[str], trials: int, sd: float, seed: int, label: str = "quality") -> DataFrame:
+    """Accuracy of ``model`` on ``test`` with N(0, sd^2) noise added to every feature,
+    in ``trials`` repetitions run as one job: the test rows are repeated once per trial
+    (a fixed fan-out), noised with hashed normal draws and scored together; one row per
+    trial (trial, accuracy)."""
+    from tabprep.functions import standard_normal
+    from tabprep.operators import models
+
+    keyed = test.withColumn("__row", F.monotonically_increasing_id())
+    repeated = keyed.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+    noised = repeated.withColumns(
+        {c: F.col(c).cast("double") + F.lit(sd) * standard_normal(["__row", "trial"], seed, c) for c in feature_cols}
+    )
+    scored = model.transform(models.as_doubles(noised, feature_cols))
+    return scored.groupBy("trial").agg(F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0)).alias("accuracy"))
+
+
+def _interval(trial_acc: DataFrame, trials: int) -> dict:
+    s = trial_acc.agg(F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("sd")).first()
+    se = (s["sd"] or 0.0) / trials ** 0.5
+    return {"mean": s["m"], "se": se, "lo": s["m"] - 1.959964 * se, "hi": s["m"] + 1.959964 * se}
+
+
+def noise_robustness(spark, data_dir, trials: int = 50, sd: float = 1.2, seed: int = 11):
+    """Clean test accuracy of the multinomial model (min-max scaling fitted on train,
+    applied to both parts), then mean, standard error and 95% interval of the accuracy
+    over ``trials`` noisy copies of the scaled test features."""
+    from tabprep.operators import models
+
+    df = samples(spark, data_dir).dropna()
+    train, test = _exact_parts(df)
+    scaling = features.fit_minmax(train, MEASUREMENTS)
+    train, test = features.apply_minmax(train, scaling), features.apply_minmax(test, scaling)
+    model, scored = models.fit_and_score(train, test, MEASUREMENTS, "quality", _multinomial())
+    clean_acc = _accuracy(scored)
+    ci = _interval(noisy_accuracy(model, test, MEASUREMENTS, trials, sd, seed), trials)
+    return spark.createDataFrame(
+        [(float(clean_acc), trials, float(ci["mean"]), float(ci["se"]), float(ci["lo"]), float(ci["hi"]))],
+        "clean_accuracy double, trials int, mean_accuracy double, std_error double, ci_low double, ci_high double",
+    )
+
+
+def feature_set_selection(spark, data_dir, trials: int = 50, sd: float = 1.2, seed: int = 11, database: str | None = None):
+    """The daily model-selection flow over named tables: clean (complete rows, z-score
+    filter, colour code), exact 80/20 split, min-max scaling fitted on train, the base,
+    pairwise-max and pairwise-product feature sets, a multinomial model per set, the
+    champion/challenger choice and a noise test of the chosen set."""
+    from tabprep.operators import models
+
+    db = database or fresh_database(spark, "wine_flow")
+    raw = catalog.replace_table(samples(spark, data_dir), f"{db}.wine_raw")
+
+    def clean_step(raw_df):
+        return {f"{db}.wine_clean": with_color_code(complete_filtered(raw_df))}
+
+    clean_df = catalog.stage_tables(spark, [f"{db}.wine_raw"], clean_step, consumed=[f"{db}.wine_raw"])[f"{db}.wine_clean"]
+
+    def split_step(clean_df):
+        train, test = _exact_parts(clean_df)
+        return {f"{db}.wine_train": train, f"{db}.wine_test": test}
+
+    parts = catalog.stage_tables(spark, [f"{db}.wine_clean"], split_step)
+    scaling = features.fit_minmax(parts[f"{db}.wine_train"], MEASUREMENTS)
+
+    def scale_step(train, test):
+        return {f"{db}.wine_train_scaled": features.apply_minmax(train, scaling), f"{db}.wine_test_scaled": features.apply_minmax(test, scaling)}
+
+    scaled = catalog.stage_tables(spark, [f"{db}.wine_train", f"{db}.wine_test"], scale_step, consumed=[f"{db}.wine_train", f"{db}.wine_test"])
+    base_cols = MEASUREMENTS + ["color_encoded"]
+    max_names = [f"max_{a}_{b}" for i, a in enumerate(MEASUREMENTS) for b in MEASUREMENTS[i + 1:]]
+    prod_names = [f"{a}_{b}" for i, a in enumerate(MEASUREMENTS) for b in MEASUREMENTS[i + 1:]]
+    sets = {"base": base_cols, "max": base_cols + max_names, "product": base_cols + prod_names}
+
+    def feature_step(train, test):
+        out = {}
+        for part, frame in (("train", train), ("test", test)):
+            out[f"{db}.wine_{part}_max"] = features.pairwise_max(frame, MEASUREMENTS)
+            out[f"{db}.wine_{part}_product"] = features.pairwise_products(frame, MEASUREMENTS)
+        return out
+
+    feats = catalog.stage_tables(spark, [f"{db}.wine_train_scaled", f"{db}.wine_test_scaled"], feature_step)
+    frames = {
+        "base": (scaled[f"{db}.wine_train_scaled"], scaled[f"{db}.wine_test_scaled"]),
+        "max": (feats[f"{db}.wine_train_max"], feats[f"{db}.wine_test_max"]),
+        "product": (feats[f"{db}.wine_train_product"], feats[f"{db}.wine_test_product"]),
+    }
+    fitted, accs = {}, {}
+    for name, cols in sets.items():
+        tr, te = frames[name]
+        fitted[name], scored = models.fit_and_score(tr, te, cols, "quality", _multinomial())
+        accs[name] = float(_accuracy(scored))
+    best_challenger = max(accs["max"], accs["product"])
+    if best_challenger - accs["base"] < -0.01:
+        chosen = "base"
+    else:
+        chosen = "max" if accs["max"] > accs["product"] else "product"
+    ci = _interval(noisy_accuracy(fitted[chosen], frames[chosen][1], sets[chosen], trials, sd, seed), trials)
+    rows = []
+    for name in ("base", "max", "product"):
+        on = name == chosen
+        rows.append((name, accs[name], on, ci["mean"] if on else None, ci["se"] if on else None, ci["lo"] if on else None, ci["hi"] if on else None))
+    return spark.createDataFrame(
+        rows,
+        "feature_set string, test_accuracy double, chosen boolean, noisy_mean_accuracy double, std_error double, ci_low double, ci_high double",
+    )
