@@ -11,8 +11,9 @@ import numpy as np
 import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -100,6 +101,15 @@ def fold_metrics(df: DataFrame, fold_col: str, k: int, feature_cols: list[str],
         return list(pool.map(one, range(k)))
 
 
+def _to_label_lists(value):
+    return [TypeConverters.toListString(v) for v in TypeConverters.toList(value)]
+
+
+class _HasLabels(Params):
+    labelsArray = Param(Params._dummy(), "labelsArray", "fitted labels of each input column, most frequent first",
+                        typeConverter=_to_label_lists)
+
+
 class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Index string columns by descending frequency (ties alphabetical); a missing or
     unseen value takes index 0, the most frequent value, instead of a reserved index.
@@ -114,24 +124,30 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
     def _fit(self, dataset):
         indexer = StringIndexer(
             inputCols=self.getInputCols(),
-            outputCols=[f"__{c}_idx" for c in self.getOutputCols()],
+            outputCols=self.getOutputCols(),
             stringOrderType="frequencyDesc",
             handleInvalid="keep",
         ).fit(dataset)
-        return FrequencyIndexerModel(indexer, self.getInputCols(), self.getOutputCols())
+        model = FrequencyIndexerModel(inputCols=self.getInputCols(), outputCols=self.getOutputCols())
+        return model._set(labelsArray=[list(labels) for labels in indexer.labelsArray])
 
 
-class FrequencyIndexerModel(Model):
-    def __init__(self, indexer, input_cols, output_cols):
+class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted ``FrequencyIndexer``: the label lists are params, so the model is saved and
+    loaded with its pipeline."""
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None):
         super().__init__()
-        self.indexer = indexer
-        self.input_cols = input_cols
-        self.output_cols = output_cols
+        self._set(**self._input_kwargs)
 
     def _transform(self, dataset):
-        out = self.indexer.transform(dataset)
-        sizes = [len(labels) for labels in self.indexer.labelsArray]
-        for o, n in zip(self.output_cols, sizes):
-            tmp = f"__{o}_idx"
-            out = out.withColumn(o, F.when(F.col(tmp) >= n, F.lit(0.0)).otherwise(F.col(tmp))).drop(tmp)
+        labels = self.getOrDefault(self.labelsArray)
+        tmp = [f"__{o}_idx" for o in self.getOutputCols()]
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            labels, inputCols=self.getInputCols(), outputCols=tmp, handleInvalid="keep"
+        )
+        out = indexer.transform(dataset)
+        for o, t, lab in zip(self.getOutputCols(), tmp, labels):
+            out = out.withColumn(o, F.when(F.col(t) >= len(lab), F.lit(0.0)).otherwise(F.col(t))).drop(t)
         return out
