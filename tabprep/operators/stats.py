@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -40,6 +41,73 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+EXACT_DOUBLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType)
+
+
+def _typed_long(df: DataFrame, cols: list[str], numeric: bool) -> DataFrame:
+    """Unpivot ``cols`` to narrow (column, value) rows of non-null values.
+
+    ``numeric``: values as doubles (exact for int and float columns, -0.0 folded into 0.0);
+    otherwise values as text (long, decimal and string columns compare exactly as text).
+    """
+    structs = []
+    for c in cols:
+        x = F.col(c)
+        if numeric:
+            x = x.cast("double")
+            x = F.when(x == 0, F.lit(0.0)).otherwise(x)
+        else:
+            x = x.cast("string")
+        structs.append(F.struct(F.lit(c).alias("column"), x.alias("value")))
+    return df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
+
+
+def value_counts(df: DataFrame, cols: list[str], numeric: bool) -> DataFrame:
+    """(column, value, n): how often each non-null value occurs in each column.
+
+    One narrow unpivot and a code-generated hash aggregate with map-side combining; the
+    result has one row per distinct (column, value) and feeds distinct counts, exact
+    quantiles and modes without per-value hash maps inside an aggregate buffer.
+    """
+    return _typed_long(df, cols, numeric).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _split_by_exactness(df: DataFrame, cols: list[str]) -> tuple[list[str], list[str]]:
+    exact = [c for c in cols if isinstance(df.schema[c].dataType, EXACT_DOUBLE_TYPES)]
+    return exact, [c for c in cols if c not in exact]
+
+
+def quantiles_from_counts(counts: DataFrame, probs) -> DataFrame:
+    """Exact quantiles from a (column, value, n) table of numeric values.
+
+    interpolated: position h = 1 + p(n - 1) between the order statistics at floor(h) and
+    ceil(h); discrete: the smallest value whose cumulative share reaches p.  A running
+    count over each column's distinct values (a sort that spills, not an in-memory map)
+    locates the order statistics.  Returns (column, q{i}, d{i}) for each probability.
+    """
+    ordered = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("cum", F.sum("n").over(ordered)).withColumn("tot", F.sum("n").over(Window.partitionBy("column")))
+    aggs = []
+    for i, p in enumerate(probs):
+        h = F.lit(1.0) + F.lit(float(p)) * (F.col("tot") - 1)
+        lo_rank, hi_rank = F.floor(h), F.ceil(h)
+        aggs += [
+            F.min(F.when(F.col("cum") >= lo_rank, F.col("value"))).alias(f"__lo{i}"),
+            F.min(F.when(F.col("cum") >= hi_rank, F.col("value"))).alias(f"__hi{i}"),
+            F.max(h - lo_rank).alias(f"__f{i}"),
+            F.min(F.when(F.col("cum") / F.col("tot") >= F.lit(float(p)), F.col("value"))).alias(f"d{i}"),
+        ]
+    agg = cum.groupBy("column").agg(*aggs)
+    return agg.select(
+        "column",
+        *[
+            (F.col(f"__lo{i}") + F.col(f"__f{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(f"q{i}")
+            for i in range(len(probs))
+        ],
+        *[F.col(f"d{i}") for i in range(len(probs))],
+    )
+
+
 def _long_form(row_df: DataFrame, names: list[str], fields: dict[str, callable], name_col: str = "column") -> DataFrame:
     """Turn a one-row wide aggregate into one row per column via an array of structs."""
     structs = [
@@ -73,13 +141,8 @@ def missing_ratio(df: DataFrame, cols: list[str] | None = None, digits: int = 2)
     return out.where(F.col("missing_ratio") > 0)
 
 
-def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of numeric columns.
-
-    Quartiles interpolate between order statistics (1, 2, 3, 10 gives 1.75, 2.5, 4.75),
-    which ``DataFrame.summary`` does not do.  One aggregate covers every column.
-    """
-    cols = cols or numeric_columns(df)
+def _moments(df: DataFrame, cols: list[str]) -> DataFrame:
+    """count, mean, sample std, min and max of numeric columns: one code-generated aggregate."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -88,53 +151,59 @@ def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-    agg = df.agg(*aggs)
     idx = {c: i for i, c in enumerate(cols)}
     return _long_form(
-        agg,
+        df.agg(*aggs),
         cols,
         {
             "count": lambda n: F.col(f"n{idx[n]}"),
             "mean": lambda n: F.col(f"mean{idx[n]}"),
             "std": lambda n: F.col(f"sd{idx[n]}"),
             "min": lambda n: F.col(f"min{idx[n]}"),
-            "q25": lambda n: F.col(f"q{idx[n]}")[0],
-            "q50": lambda n: F.col(f"q{idx[n]}")[1],
-            "q75": lambda n: F.col(f"q{idx[n]}")[2],
             "max": lambda n: F.col(f"max{idx[n]}"),
         },
     )
 
 
+def _quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
+    q = quantiles_from_counts(value_counts(df, cols, numeric=True), (0.25, 0.5, 0.75))
+    return q.select("column", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+
+
+def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of numeric columns.
+
+    Quartiles interpolate between order statistics (1, 2, 3, 10 gives 1.75, 2.5, 4.75),
+    which ``DataFrame.summary`` does not do.  Moments come from one aggregate, quartiles
+    from the value-count table; the two small results are joined on the column name.
+    """
+    cols = cols or numeric_columns(df)
+    out = _moments(df, cols).join(_quartiles(df, cols), "column", "left")
+    return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
 def profile(df: DataFrame, continuous_from: int = 100) -> DataFrame:
     """One row per column: describe statistics (NULL for non-numeric columns), missing
     share, distinct non-null values, and 'Continuous' when those reach ``continuous_from``.
 
-    Two passes: one aggregate without DISTINCT for the moments and quartiles, and the
-    distinct counts on their own, because mixing many DISTINCT aggregates with others
-    makes Spark expand every row once per distinct column before the moments.
+    Passes: one aggregate for null counts and moments, and the value-count tables (one
+    for numeric, one for other columns) that give distinct counts and quartiles.
     """
     cols = df.columns
     numeric = numeric_columns(df)
-    moments = describe(df, numeric) if numeric else None
     aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)]
     aggs += [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
     idx = {c: i for i, c in enumerate(cols)}
     nulls = _long_form(
         df.agg(*aggs),
         cols,
-        {
-            "count": lambda n: F.col(f"n{idx[n]}"),
-            "missing_percent": lambda n: F.col(f"z{idx[n]}") / F.col("rows"),
-        },
+        {"count": lambda n: F.col(f"n{idx[n]}"), "missing_percent": lambda n: F.col(f"z{idx[n]}") / F.col("rows")},
     )
-    distinct = distinct_counts(df, cols).withColumnRenamed("distinct_count", "unique_val")
-    out = nulls.join(distinct, "column")
-    if moments is not None:
-        out = out.join(moments.drop("count"), "column", "left")
+    out = nulls.join(distinct_counts(df, cols).withColumnRenamed("distinct_count", "unique_val"), "column")
+    if numeric:
+        out = out.join(describe(df, numeric).drop("count"), "column", "left")
     else:
         for k in ("mean", "std", "min", "q25", "q50", "q75", "max"):
             out = out.withColumn(k, F.lit(None).cast("double"))
@@ -145,63 +214,65 @@ def profile(df: DataFrame, continuous_from: int = 100) -> DataFrame:
     )
 
 
-def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Exact distinct non-null values per column: (column, distinct_count)."""
-    cols = cols or df.columns
-    agg = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)])
-    idx = {c: i for i, c in enumerate(cols)}
-    return _long_form(agg, cols, {"distinct_count": lambda n: F.col(f"d{idx[n]}")})
+def _per_column(df: DataFrame, cols: list[str], counted: DataFrame, name: str, zero) -> DataFrame:
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, __pos int")
+    return names.join(counted, "column", "left").select("column", F.coalesce(F.col(name), zero).alias(name))
 
 
-def _as_comparable_text(df: DataFrame, name: str) -> Column:
-    """The value as text, with -0.0 folded into 0.0 so that doubles compare by value."""
-    c = F.col(name)
-    if isinstance(df.schema[name].dataType, FLOAT_TYPES):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
+def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Exact distinct non-null values per column: (column, distinct_count).
+
+    Values are unpivoted to narrow (column, value) rows, typed so that equal values are
+    equal (numbers as doubles, longs and text as text), de-duplicated with map-side
+    combining and counted per column.
+    """
+    cols = cols or df.columns
+    exact, text = _split_by_exactness(df, cols)
+    parts = []
+    for group, numeric in ((exact, True), (text, False)):
+        if group:
+            parts.append(value_counts(df, group, numeric).groupBy("column").agg(F.count(F.lit(1)).alias("distinct_count")))
+    counted = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _per_column(df, cols, counted, "distinct_count", F.lit(0).cast("long"))
 
 
 def distinct_counts_approx(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column: (column, distinct_estimate).
 
-    Values are unpivoted to (column, value) and sketched per column, so each task keeps
-    one fixed-size sketch per column and the final merges run in parallel across columns;
-    ``rsd`` is the relative standard deviation (0.01: a 5% error is five deviations out).
+    Values are unpivoted to narrow typed (column, value) rows and sketched per column, so
+    each task keeps one fixed-size sketch per column and the final merges run in parallel
+    across columns; ``rsd`` is the relative standard deviation (0.01: a 5% error is five
+    deviations out).
     """
     cols = cols or df.columns
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), _as_comparable_text(df, c).alias("value")) for c in cols]))
-    )
-    est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(est, "column", "left").select("column", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"))
+    exact, text = _split_by_exactness(df, cols)
+    parts = []
+    for group, numeric in ((exact, True), (text, False)):
+        if group:
+            parts.append(
+                _typed_long(df, group, numeric)
+                .groupBy("column")
+                .agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+            )
+    counted = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _per_column(df, cols, counted, "distinct_estimate", F.lit(0.0))
 
 
 def quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles per column and probability: (column, p, interpolated, discrete).
 
     interpolated: position 1 + p(n-1) between order statistics; discrete: smallest value
-    whose cumulative share reaches p (1, 2, 3, 10 and p 0.5 give 2.5 and 2).
+    whose cumulative share reaches p (1, 2, 3, 10 and p 0.5 give 2.5 and 2).  A column
+    without values gives NULLs.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs.append(F.percentile(x, F.array(*[F.lit(float(p)) for p in probs])).alias(f"q{i}"))
-        for j, p in enumerate(probs):
-            aggs.append(percentile_disc(c, p).alias(f"d{i}_{j}"))
-    agg = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(cols):
-        for j, p in enumerate(probs):
-            structs.append(
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.lit(float(p)).alias("p"),
-                    F.col(f"q{i}")[j].alias("interpolated"),
-                    F.col(f"d{i}_{j}").alias("discrete"),
-                )
-            )
-    return agg.select(F.inline(F.array(*structs)))
+    q = quantiles_from_counts(value_counts(df, cols, numeric=True), probs)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    q = names.join(q, "column", "left")
+    structs = [
+        F.struct(F.lit(float(p)).alias("p"), F.col(f"q{i}").alias("interpolated"), F.col(f"d{i}").alias("discrete"))
+        for i, p in enumerate(probs)
+    ]
+    return q.select("column", F.inline(F.array(*structs)))
 
 
 def grouped_quantiles_approx(df: DataFrame, key: str, value: str, probs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

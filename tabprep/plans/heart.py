@@ -377,36 +377,43 @@ def warehouse_prep(spark, data_dir, database: str | None = None):
 # ---------------------------------------------------------------- enrichment from stored pages
 
 
-def _default_pages(spark, data_dir, page_a=None, page_b=None):
-    """Page A: the smallest page id with a usable age-band table; page B: the smallest with
-    age-group list rates and both the 'men' and 'women' rates."""
-    from tabprep.plans import pages
-
-    if page_a is None:
-        page_a = pages.age_table_rates(spark, data_dir).agg(F.min("page_id")).first()[0]
-    if page_b is None:
-        sexes = pages.sex_rates(spark, data_dir).where(F.col("sex").isin("men", "women"))
-        both = sexes.groupBy("page_id").agg(F.count_distinct("sex").alias("n")).where("n = 2").select("page_id")
-        listed = pages.age_list_rates(spark, data_dir).select("page_id").distinct()
-        page_b = both.join(listed, "page_id").agg(F.min("page_id")).first()[0]
-    return page_a, page_b
-
-
-def _page_rates(spark, data_dir, page_a, page_b):
-    """rate_a(age), rate_b(age) and the men / women ratio of page B, as small frames."""
-    from tabprep.plans import pages
-
-    rate_a = pages.age_table_rates(spark, data_dir).where(F.col("page_id") == F.lit(page_a)).select(
-        F.col("age").alias("k"), F.col("rate").alias("rate_a")
-    )
-    rate_b = pages.age_list_rates(spark, data_dir).where(F.col("page_id") == F.lit(page_b)).select(
-        F.col("age").alias("k"), F.col("rate").alias("rate_b")
-    )
-    sex = pages.sex_rates(spark, data_dir).where(F.col("page_id") == F.lit(page_b))
-    ratio = sex.agg(
-        F.try_divide(F.max(F.when(F.col("sex") == "men", F.col("rate"))), F.max(F.when(F.col("sex") == "women", F.col("rate")))).alias("ratio")
-    ).first()["ratio"]
-    return rate_a, rate_b, ratio
+class _PageRates:
+    """The stored pages exploded once (cells and list items, persisted) and the rate
+    tables derived from them, so choosing pages and joining rates parse each page once."""
+
+    def __init__(self, spark, data_dir):
+        from tabprep.plans import pages
+
+        stored = pages.pages(spark, data_dir)
+        self.cells = pages.html.table_cells(stored).persist()
+        self.items = pages.html.list_items(stored).persist()
+        self.age_table = pages.expand_bands(pages.age_band_rows(self.cells))
+        self.age_list = pages.age_list_rates_from(self.items)
+        self.sex = pages.sex_rates_from(self.items)
+        self.bands = pages.age_band_rows(self.cells)
+
+    def choose(self, page_a=None, page_b=None):
+        """Page A: the smallest page id with a usable age-band table; page B: the smallest
+        with age-group list rates and both the 'men' and 'women' rates."""
+        if page_a is None:
+            page_a = self.age_table.agg(F.min("page_id")).first()[0]
+        if page_b is None:
+            sexes = self.sex.where(F.col("sex").isin("men", "women"))
+            both = sexes.groupBy("page_id").agg(F.count_distinct("sex").alias("n")).where("n = 2").select("page_id")
+            listed = self.age_list.select("page_id").distinct()
+            page_b = both.join(listed, "page_id").agg(F.min("page_id")).first()[0]
+        return page_a, page_b
+
+    def rates(self, page_a, page_b):
+        """rate_a(age) and rate_b(age) frames (one row per age) and page B's men / women ratio."""
+        rate_a = self.age_table.where(F.col("page_id") == F.lit(page_a)).select(F.col("age").alias("k"), F.col("rate").alias("rate_a"))
+        rate_b = self.age_list.where(F.col("page_id") == F.lit(page_b)).select(F.col("age").alias("k"), F.col("rate").alias("rate_b"))
+        ratio = self.sex.where(F.col("page_id") == F.lit(page_b)).agg(
+            F.try_divide(
+                F.max(F.when(F.col("sex") == "men", F.col("rate"))), F.max(F.when(F.col("sex") == "women", F.col("rate")))
+            ).alias("ratio")
+        ).first()["ratio"]
+        return rate_a, rate_b, ratio
 
 
 def _integer_age(df: DataFrame) -> DataFrame:
@@ -420,8 +427,8 @@ def add_smoking_sources(spark, data_dir, df: DataFrame, page_a=None, page_b=None
     ``df`` needs a numeric ``age``, ``sex`` and ``smoke``; the rate tables have one row
     per age, so the joins keep every input row exactly once.
     """
-    page_a, page_b = _default_pages(spark, data_dir, page_a, page_b)
-    rate_a, rate_b, ratio = _page_rates(spark, data_dir, page_a, page_b)
+    source = _PageRates(spark, data_dir)
+    rate_a, rate_b, ratio = source.rates(*source.choose(page_a, page_b))
     out = df.withColumn("k", F.floor("age").cast("int")).join(rate_a, "k", "left").join(rate_b, "k", "left")
     ratio_col = F.lit(ratio).cast("double")
     source2 = F.when(F.col("sex") == 0, F.col("rate_b")).when(F.col("sex") == 1, F.col("rate_b") * ratio_col)
@@ -445,8 +452,8 @@ def smoking_enrich(spark, data_dir, page_a=None, page_b=None):
 def smoke_lookup_inner(spark, data_dir, page_a=None, page_b=None):
     """Both page rates attached by integer age; exams without a page-A rate are dropped
     and the observed smoke column is not used."""
-    page_a, page_b = _default_pages(spark, data_dir, page_a, page_b)
-    rate_a, rate_b, ratio = _page_rates(spark, data_dir, page_a, page_b)
+    source = _PageRates(spark, data_dir)
+    rate_a, rate_b, ratio = source.rates(*source.choose(page_a, page_b))
     df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "sex", "k")
     df = df.join(rate_a, "k", "inner").join(rate_b, "k", "left")
     ratio_col = F.lit(ratio).cast("double")
@@ -464,12 +471,9 @@ def age_band_join(spark, data_dir, page_a=None):
     for a fractional a, k + 1 as well; so for each k the winning band for whole and for
     fractional ages is resolved on the small band table and joined on k.
     """
-    from tabprep.plans import pages
-
-    page_a, _ = _default_pages(spark, data_dir, page_a, -1)
-    bands = pages.age_band_rows(pages.html.table_cells(pages.pages(spark, data_dir))).where(
-        F.col("page_id") == F.lit(page_a)
-    )
+    source = _PageRates(spark, data_dir)
+    page_a, _ = source.choose(page_a, -1)
+    bands = source.bands.where(F.col("page_id") == F.lit(page_a))
     per_k = bands.withColumn("k", F.explode(F.sequence("lo", "hi")))
     whole = per_k.groupBy("k").agg(F.max_by(F.struct("band", "rate"), "position").alias("w"))
     frac = per_k.where(F.col("k") < F.col("hi")).groupBy("k").agg(F.max_by(F.struct("band", "rate"), "position").alias("f"))

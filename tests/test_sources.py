@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.plans import pages as page_jobs
+from tabprep.session import fresh_database
 from tabprep.sources import catalog, html, lines
 
 # A made-up page: a script holding markup in strings, a decoy table, an age-band table
@@ -159,8 +160,7 @@ def test_car_line_edge_cases(spark):
 
 
 def test_stored_tables_replace_and_append(spark):
-    db = "tabprep_test_store"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    db = fresh_database(spark, "tabprep_test_store")
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, v string")
     for _ in range(2):
         out = catalog.replace_table(df, f"{db}.replaced")
