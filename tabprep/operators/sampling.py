@@ -18,6 +18,14 @@ from tabprep.operators.relational import dense_row_ids
 _BUCKETS = 4096
 
 
+def _map_literal(mapping: dict) -> Column:
+    """A map literal from a small dictionary (one entry per class or group)."""
+    items = []
+    for k, v in mapping.items():
+        items += [F.lit(k), F.lit(v)]
+    return F.create_map(*items) if items else F.create_map().cast("map<int,bigint>")
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``; repeats are decided
     separately.  Spark's per-partition sampler: repeatable for a seed and input layout."""
@@ -70,15 +78,16 @@ def _choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group:
     if not cut:
         return df.withColumn("__chosen", F.lit(False))
     spark = df.sparkSession
-    cut_df = spark.createDataFrame([(g, b, k) for g, (b, k) in cut.items()], "__g long, __cb int, __ck long")
-    staged = staged.withColumn("__g", F.col("__g").cast("long")).join(F.broadcast(cut_df), "__g")
+    # One row per group: the size is bounded by the number of groups, so it is broadcast.
+    cut_df = spark.createDataFrame([(g, b, k) for g, (b, k) in cut.items()], "__cg long, __cb int, __ck long")
+    staged = staged.withColumn("__g", F.col("__g").cast("long"))
+    staged = staged.join(F.broadcast(cut_df), staged["__g"].eqNullSafe(cut_df["__cg"])).drop("__cg")
     outside = staged.where(F.col("__b") != F.col("__cb")).withColumn("__chosen", F.col("__b") < F.col("__cb"))
     inside = staged.where(F.col("__b") == F.col("__cb"))
     ranked = dense_row_ids(inside, [F.col("__g"), F.col("__u")] + [F.col(c) if isinstance(c, str) else c for c in ties], "__r")
-    starts = ranked.groupBy("__g").agg(F.min("__r").alias("__r0"))
-    inside = ranked.join(F.broadcast(starts), "__g").withColumn(
-        "__chosen", (F.col("__r") - F.col("__r0")) < F.col("__ck")
-    ).drop("__r", "__r0")
+    firsts = {r["__g"]: r["__r0"] for r in ranked.groupBy("__g").agg(F.min("__r").alias("__r0")).collect()}
+    start = F.coalesce(_map_literal({g: r for g, r in firsts.items() if g is not None})[F.col("__g")], F.lit(firsts.get(None, 0)))
+    inside = ranked.withColumn("__chosen", (F.col("__r") - start) < F.col("__ck")).drop("__r")
     cols = df.columns + ["__chosen"]
     return outside.select(*cols).unionByName(inside.select(*cols))
 
@@ -119,10 +128,14 @@ def stratified_folds(df: DataFrame, label: str, keys: list, k: int, seed: int, f
     """Fold 0..k-1 for every row: rank within its class by a seeded draw, modulo k, so
     fold sizes within a class differ by at most one."""
     u = uniform01(keys, seed)
-    ranked = dense_row_ids(df.withColumn("__u", u), [F.col(label), F.col("__u")] + [F.col(c) for c in keys], "__r")
-    starts = ranked.groupBy(label).agg(F.min("__r").alias("__r0"))
-    return (
-        ranked.join(F.broadcast(starts), label)
-        .withColumn(fold_col, F.pmod(F.col("__r") - F.col("__r0"), F.lit(k)).cast("int"))
-        .drop("__u", "__r", "__r0")
+    ranked = dense_row_ids(df.withColumn("__u", u), [F.col(label).asc_nulls_first(), F.col("__u")] + [F.col(c) for c in keys], "__r")
+    counts = sorted(
+        ((r[label], r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()),
+        key=lambda t: (t[0] is not None, t[0]),
     )
+    starts, acc = {}, 0
+    for value, n in counts:
+        starts[value] = acc
+        acc += n
+    start = F.coalesce(_map_literal({v: s for v, s in starts.items() if v is not None})[F.col(label)], F.lit(starts.get(None, 0)))
+    return ranked.withColumn(fold_col, F.pmod(F.col("__r") - start, F.lit(k)).cast("int")).drop("__u", "__r")

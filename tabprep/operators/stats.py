@@ -77,7 +77,7 @@ def _split_by_exactness(df: DataFrame, cols: list[str]) -> tuple[list[str], list
     return exact, [c for c in cols if c not in exact]
 
 
-def quantiles_from_counts(counts: DataFrame, probs) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, probs, keys: tuple = ("column",)) -> DataFrame:
     """Exact quantiles from a (column, value, n) table of numeric values.
 
     interpolated: position h = 1 + p(n - 1) between the order statistics at floor(h) and
@@ -85,8 +85,9 @@ def quantiles_from_counts(counts: DataFrame, probs) -> DataFrame:
     count over each column's distinct values (a sort that spills, not an in-memory map)
     locates the order statistics.  Returns (column, q{i}, d{i}) for each probability.
     """
-    ordered = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("n").over(ordered)).withColumn("tot", F.sum("n").over(Window.partitionBy("column")))
+    keys = list(keys)
+    ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("cum", F.sum("n").over(ordered)).withColumn("tot", F.sum("n").over(Window.partitionBy(*keys)))
     aggs = []
     for i, p in enumerate(probs):
         h = F.lit(1.0) + F.lit(float(p)) * (F.col("tot") - 1)
@@ -97,9 +98,9 @@ def quantiles_from_counts(counts: DataFrame, probs) -> DataFrame:
             F.max(h - lo_rank).alias(f"__f{i}"),
             F.min(F.when(F.col("cum") / F.col("tot") >= F.lit(float(p)), F.col("value"))).alias(f"d{i}"),
         ]
-    agg = cum.groupBy("column").agg(*aggs)
+    agg = cum.groupBy(*keys).agg(*aggs)
     return agg.select(
-        "column",
+        *keys,
         *[
             (F.col(f"__lo{i}") + F.col(f"__f{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(f"q{i}")
             for i in range(len(probs))
@@ -394,30 +395,28 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 25) -> DataFram
 
 
 def grouped_box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> DataFrame:
-    """Box-plot numbers per group: quartiles, whiskers at the furthest values inside the
-    fences q1 - 1.5 iqr and q3 + 1.5 iqr, and counts of values beyond each fence.
+    """Box-plot numbers per group: interpolated quartiles, whiskers at the furthest values
+    inside the fences q1 - 1.5 iqr and q3 + 1.5 iqr, and counts of values beyond each fence.
 
-    Two grouped aggregates: quartiles first, then fence-conditional min, max and counts
-    after joining the per-group quartiles back (a small table, broadcast when AQE sees it is).
+    Rows are reduced once to (group, value, n); quartiles, fences, whiskers and outlier
+    counts are all computed on that table, so no per-group statistic is joined back to
+    the rows and a group holding most of the rows costs only its distinct values.
     """
     x = F.col(value).cast("double")
-    vals = df.select(key, x.alias("_x")).where(F.col("_x").isNotNull())
-    q = vals.groupBy(key).agg(F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(
-        key,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    counts = (
+        df.where(x.isNotNull())
+        .groupBy(F.col(key), F.when(x == 0, F.lit(0.0)).otherwise(x).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    q = quantiles_from_counts(counts, (0.25, 0.5, 0.75), keys=(key,)).select(
+        key, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - whisker * F.col("iqr")
     hi_f = F.col("q3") + whisker * F.col("iqr")
-    joined = vals.join(q, key)
-    agg = joined.groupBy(key).agg(
-        F.min(F.when(F.col("_x") >= lo_f, F.col("_x"))).alias("whisker_low"),
-        F.max(F.when(F.col("_x") <= hi_f, F.col("_x"))).alias("whisker_high"),
-        F.count_if(F.col("_x") < lo_f).alias("outliers_low"),
-        F.count_if(F.col("_x") > hi_f).alias("outliers_high"),
-    )
-    return q.join(agg, key).select(
-        key, "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers_low", "outliers_high"
+    fenced = counts.join(q, key).groupBy(key, "q1", "median", "q3", "iqr").agg(
+        F.min(F.when(F.col("value") >= lo_f, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(F.col("value") <= hi_f, F.col("value"))).alias("whisker_high"),
+        F.sum(F.when(F.col("value") < lo_f, F.col("n")).otherwise(0)).cast("long").alias("outliers_low"),
+        F.sum(F.when(F.col("value") > hi_f, F.col("n")).otherwise(0)).cast("long").alias("outliers_high"),
     )
+    return fenced.select(key, "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers_low", "outliers_high")

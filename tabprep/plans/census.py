@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators import features, stats
+from tabprep.operators import features, relational, stats
 from tabprep.session import load_table, new_run_dir
 from tabprep.sources import files
 from tabprep.sources.lines import CENSUS_FIELDS, CENSUS_INTEGER_FIELDS, census_fields, census_truncate_floats
@@ -82,7 +82,7 @@ def marital_outer_join(spark, data_dir):
     """Full outer join of parsed lines to the marital-status shares; both sides kept."""
     df = typed_lines(spark, data_dir).select("line_id", "marital_status")
     rates = marital_rates(spark, data_dir)
-    return df.join(rates, df["marital_status"] == rates["marital_status_statistics"], "full").select(
+    return relational.full_join_small_dimension(df, rates, "marital_status", "marital_status_statistics").select(
         "line_id", "marital_status", "marital_status_statistics", "male", "female"
     )
 
@@ -105,7 +105,7 @@ def typed_etl(spark, data_dir, out_dir: str | None = None):
     complete = df.dropna(subset=FIELD_NAMES)
     wide = features.integer_products(complete, CENSUS_INTEGER_FIELDS)
     rates = marital_rates(spark, data_dir)
-    joined = wide.join(rates, wide["marital_status"] == rates["marital_status_statistics"], "full").select(
+    joined = relational.full_join_small_dimension(wide, rates, "marital_status", "marital_status_statistics").select(
         *FIELD_NAMES, *PRODUCT_NAMES, "marital_status_statistics", "male", "female"
     )
     joined.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/joined")

@@ -182,6 +182,9 @@ def test_splits_are_exact_and_partition_independent(spark):
     for _, g in folds.groupby("y"):
         sizes = g.fold.value_counts().reindex(range(5), fill_value=0)
         assert sizes.max() - sizes.min() <= 1
+    with_null = spark.createDataFrame([(i, None if i % 4 == 0 else i % 2) for i in range(200)], "id long, y int")
+    marked = sampling.stratified_split(with_null, "y", ["id"], 0.1, 3).toPandas()
+    assert len(marked) == 200 and (marked.part == "test").sum() == 20
     parts_a = sampling.random_part(df.coalesce(1), ["id"], 0.2, 7576).toPandas().sort_values("id").part.tolist()
     parts_b = sampling.random_part(df.repartition(5), ["id"], 0.2, 7576).toPandas().sort_values("id").part.tolist()
     assert parts_a == parts_b
