@@ -38,18 +38,25 @@ def random_part(df: DataFrame, keys: list, test_fraction: float, seed: int, part
     return df.withColumn(part_col, F.when(u < F.lit(test_fraction), "test").otherwise("train"))
 
 
+_TOP_N_LIMIT = 10_000
+
+
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) row occurrences, uniformly, the same on any partitioning.
 
-    Rows are ranked by a hash of their content and seed; ``orderBy().limit()`` plans as a
-    top-n in which every task keeps at most n rows.
+    Rows are ranked by a hash of their content and seed.  For small n, ``orderBy().limit()``
+    plans as a top-n in which every task keeps at most n rows; a larger n uses the
+    bucketed exact selection so that no task gathers n rows from every partition.
     """
     cols = df.columns
     u = uniform01(cols, seed)
-    return df.withColumn("__u", u).orderBy("__u", *cols).limit(n).drop("__u")
+    if n <= _TOP_N_LIMIT:
+        return df.withColumn("__u", u).orderBy("__u", *cols).limit(n).drop("__u")
+    marked = choose_smallest(df, u, cols, {0: n}, None)
+    return marked.where(F.col("__chosen")).drop("__chosen")
 
 
-def _choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: str | None) -> DataFrame:
+def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: str | None) -> DataFrame:
     """Mark (``__chosen``) the ``quotas[g]`` rows with the smallest (u, ties...) in each group g.
 
     Rows are bucketed by u; bucket counts (a table of at most groups x buckets rows) locate
@@ -96,7 +103,7 @@ def exact_split(df: DataFrame, keys: list, test_fraction: float, seed: int, part
     """Exactly ceil(test_fraction * n) rows go to 'test', uniformly at random for the seed."""
     n = df.count()
     t = math.ceil(test_fraction * n - 1e-9)
-    marked = _choose_smallest(df, uniform01(keys, seed), keys, {0: t}, None)
+    marked = choose_smallest(df, uniform01(keys, seed), keys, {0: t}, None)
     return marked.withColumn(part_col, F.when(F.col("__chosen"), "test").otherwise("train")).drop("__chosen")
 
 
@@ -120,7 +127,7 @@ def stratified_split(df: DataFrame, label: str, keys: list, test_fraction: float
     n = sum(counts.values())
     t = math.ceil(test_fraction * n - 1e-9)
     quotas = largest_remainder_quotas(counts, t)
-    marked = _choose_smallest(df, uniform01(keys, seed), keys, quotas, label)
+    marked = choose_smallest(df, uniform01(keys, seed), keys, quotas, label)
     return marked.withColumn(part_col, F.when(F.col("__chosen"), "test").otherwise("train")).drop("__chosen")
 
 

@@ -28,13 +28,12 @@ def marital_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_lines(spark, data_dir):
     """Lines that cannot become a complete typed row: empty, not 15 fields, or a NULL field."""
-    lines = load_table(spark, data_dir, "census_lines")
-    parsed = census_fields(lines)
+    parsed = census_fields(load_table(spark, data_dir, "census_lines"), keep_empty=True)
     any_null = F.lit(False)
     for n in FIELD_NAMES:
         any_null = any_null | F.col(n).isNull()
-    good = parsed.where((F.col("__fields") == 15) & ~any_null).select("line_id")
-    return lines.join(good, "line_id", "left_anti").select("line_id", "file_name", "value")
+    bad = F.col("__empty") | (F.col("__fields") != 15) | any_null
+    return parsed.where(bad).select("line_id", "file_name", "value")
 
 
 _DUCK_FIELD = "trim(string_split(value, ',')[{i}])"
@@ -119,3 +118,22 @@ t AS (SELECT {', '.join(n if dict(CENSUS_FIELDS)[n] == 'string' else f'trunc({n}
 w AS (SELECT *, {', '.join(f'{a}::BIGINT * {b}::BIGINT AS {a}_x_{b}' for i, a in enumerate(CENSUS_INTEGER_FIELDS) for b in CENSUS_INTEGER_FIELDS[i:])} FROM t)
 SELECT w.*, marital_status_statistics, male, female FROM w FULL OUTER JOIN marital_rates ON w.marital_status = marital_rates.marital_status_statistics
 """
+
+
+def middle_age_describe(spark, data_dir, low: int = 30, high: int = 50):
+    """Summary statistics (count, mean, sample std, min, quartiles, max) of the integer
+    census fields over complete typed rows whose age lies in [low, high], both inclusive."""
+    df = typed_lines(spark, data_dir).select(*FIELD_NAMES).dropna(subset=FIELD_NAMES)
+    return stats.describe(df.where(F.col("age").between(low, high)), CENSUS_INTEGER_FIELDS)
+
+
+MIDDLE_AGE_DESCRIBE_SQL = f"""
+WITH p AS ({_DUCK_LINES}),
+t AS (SELECT {', '.join(n if dict(CENSUS_FIELDS)[n] == 'string' else f'trunc({n})::INTEGER AS {n}' for n in FIELD_NAMES)} FROM p
+      WHERE {' AND '.join(f'{n} IS NOT NULL' for n in FIELD_NAMES)})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std, min({c})::DOUBLE AS min, "
+    f"quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50, quantile_cont({c}::DOUBLE, 0.75) AS q75, "
+    f"max({c})::DOUBLE AS max FROM t WHERE age BETWEEN 30 AND 50"
+    for c in CENSUS_INTEGER_FIELDS
+)

@@ -385,7 +385,7 @@ def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
     quotas = {m: min(per_month, n) for m, n in counts.items()}
     from tabprep.functions.random import uniform01
 
-    marked = sampling._choose_smallest(df, uniform01(df.columns, seed), df.columns, quotas, "Month")
+    marked = sampling.choose_smallest(df, uniform01(df.columns, seed), df.columns, quotas, "Month")
     sample = with_derived_features(marked.where("__chosen").drop("__chosen")).persist()
 
     def summary(section, keys):
@@ -416,3 +416,17 @@ def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
     return relational.union_all_by_name(
         [summary("carrier", ["Reporting_Airline"]), summary("month", ["Month"]), summary("route", ["Origin", "Dest"]), skew, missing]
     )
+
+
+def long_airtime_legs(spark, data_dir, condition: str = "AirTime > 500"):
+    """Records matching a Spark SQL condition (by default air time above 500 minutes),
+    with their month, carrier, flight, route, air time and distance.  The condition is
+    a plain ``where`` on the scan, so Parquet statistics can skip row groups."""
+    cols = ["Month", "DayofMonth", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "AirTime", "Distance", "source_file"]
+    return legs(spark, data_dir).where(condition).select(*cols)
+
+
+LONG_AIRTIME_LEGS_SQL = """
+SELECT Month, DayofMonth, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, AirTime, Distance, source_file
+FROM flight_legs WHERE AirTime > 500
+"""

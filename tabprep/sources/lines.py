@@ -32,22 +32,22 @@ CAR_FORMAT_ORDER = {"csv": 1, "json": 2, "xml": 3}
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def census_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Non-empty census lines split into the 15 declared fields, trimmed and typed.
+def census_fields(lines: DataFrame, value: str = "value", keep_empty: bool = False) -> DataFrame:
+    """Census lines split into the 15 declared fields, trimmed and typed.
 
     Missing trailing fields and unparsable values are NULL; '?' is kept as a value.
-    Adds ``__fields`` (the number of comma-separated fields) for auditing.
+    Empty (or all-space) lines are dropped unless ``keep_empty``.  Adds ``__fields``
+    (the number of comma-separated fields) and ``__empty`` for auditing.
     """
     parts = F.split(F.col(value), ",", -1)
     typed = {}
     for i, (name, typ) in enumerate(CENSUS_FIELDS):
         raw = F.trim(F.try_element_at(parts, F.lit(i + 1)))
         typed[name] = raw if typ == "string" else raw.try_cast(typ)
-    return (
-        lines.where(F.trim(F.col(value)) != "")
-        .withColumn("__fields", F.size(parts))
-        .withColumns(typed)
-    )
+    out = lines.withColumn("__empty", F.trim(F.col(value)) == "")
+    if not keep_empty:
+        out = out.where(~F.col("__empty"))
+    return out.withColumn("__fields", F.size(parts)).withColumns(typed)
 
 
 def census_truncate_floats(df: DataFrame) -> DataFrame:

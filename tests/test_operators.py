@@ -262,3 +262,12 @@ def test_feature_operators(spark):
     big = spark.createDataFrame([(3_000_000_000 // 60000, 60000)], "x int, y int")
     prod = features.integer_products(big, ["x", "y"]).collect()[0]
     assert prod.x_x_y == 3_000_000_000 and prod.y_x_y == 3_600_000_000
+
+
+def test_sample_n_large_uses_buckets(spark):
+    rows = [(i, i % 7) for i in range(15000)] + [(3, 3)] * 20
+    df = spark.createDataFrame(rows, "a long, b long")
+    s1 = sampling.sample_n(df.coalesce(2), 12000, 5).toPandas()
+    s2 = sampling.sample_n(df.repartition(11), 12000, 5).toPandas()
+    assert len(s1) == 12000 == len(s2)
+    assert sorted(map(tuple, s1.values.tolist())) == sorted(map(tuple, s2.values.tolist()))
