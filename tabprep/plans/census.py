@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import features, relational, stats
 from tabprep.session import load_table, new_run_dir
-from tabprep.sources import files
 from tabprep.sources.lines import CENSUS_FIELDS, CENSUS_INTEGER_FIELDS, census_fields, census_truncate_floats
 
 FIELD_NAMES = [n for n, _ in CENSUS_FIELDS]

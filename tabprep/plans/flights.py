@@ -378,15 +378,16 @@ def smoothed_trend(spark, data_dir, step: float = 0.25, bandwidth: float = 2.0):
 def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
     """Sample up to ``per_month`` records of each month, derive delay features, and
     summarise in long form (section, key, metric, value): per carrier, per month and per
-    route legs, mean delays, late share and departure-delay skewness, plus the sample's
-    missing shares per column."""
+    route legs, mean clipped delays, late share and mean speed, the skewness of the raw
+    departure delay per carrier, and the sample's missing shares per column."""
     df = legs(spark, data_dir)
     counts = {r["Month"]: r["n"] for r in df.groupBy("Month").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = {m: min(per_month, n) for m, n in counts.items()}
     from tabprep.functions.random import uniform01
 
     marked = sampling.choose_smallest(df, uniform01(df.columns, seed), df.columns, quotas, "Month")
-    sample = with_derived_features(marked.where("__chosen").drop("__chosen")).persist()
+    chosen = marked.where("__chosen").drop("__chosen").withColumn("raw_dep_delay", F.col("DepDelay"))
+    sample = with_derived_features(chosen).persist()
 
     def summary(section, keys):
         key = F.concat_ws("-", *[F.col(k).cast("string") for k in keys])
@@ -404,12 +405,11 @@ def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
             F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])),
         )
 
-    skew = stats.grouped_skewness(sample.withColumn("DepDelayRaw", F.col("logDepDelay")), "Reporting_Airline", "DepDelayRaw")
-    skew = skew.select(
+    skew = stats.grouped_skewness(sample, "Reporting_Airline", "raw_dep_delay").select(
         F.lit("carrier").alias("section"), F.col("Reporting_Airline").alias("key"),
-        F.lit("log_dep_delay_skew").alias("metric"), F.col("DepDelayRaw_skew").alias("value"),
+        F.lit("dep_delay_skew").alias("metric"), F.col("raw_dep_delay_skew").alias("value"),
     )
-    missing = stats.missing_ratio(sample.drop("day_name", "logDepDelay", "logArrDelay", "dep_hours", "speed")).select(
+    missing = stats.missing_ratio(chosen.drop("raw_dep_delay")).select(
         F.lit("sample_missing").alias("section"), F.col("column").alias("key"), F.lit("missing_ratio").alias("metric"),
         F.col("missing_ratio").alias("value"),
     )

@@ -6,7 +6,6 @@ import math
 import re
 import xml.etree.ElementTree as ET
 
-import pytest
 from pyspark.sql import functions as F
 
 from tabprep.plans import pages as page_jobs
