@@ -117,12 +117,12 @@ def delay_histogram(spark, data_dir, bins: int = 25):
 
 DELAY_HISTOGRAM_SQL = """
 WITH s AS (SELECT min(ArrDelay) lo, max(ArrDelay) hi FROM flight_legs),
-b AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE least(floor(25 * (f.ArrDelay - s.lo) / (s.hi - s.lo))::INT + 1, 25) END AS bin
-      FROM flight_legs f CROSS JOIN s WHERE f.ArrDelay IS NOT NULL),
+b AS (SELECT CASE WHEN (SELECT hi FROM s) = (SELECT lo FROM s) THEN 1 ELSE least(floor(25 * (f.ArrDelay - (SELECT lo FROM s)) / ((SELECT hi FROM s) - (SELECT lo FROM s)))::INT + 1, 25) END AS bin
+      FROM flight_legs f WHERE f.ArrDelay IS NOT NULL),
 g AS (SELECT range::INT AS bin FROM range(1, 26))
-SELECT g.bin, s.lo + (g.bin - 1) * (s.hi - s.lo) / 25 AS bin_lo, s.lo + g.bin * (s.hi - s.lo) / 25 AS bin_hi,
+SELECT g.bin, (SELECT lo FROM s) + (g.bin - 1) * ((SELECT hi FROM s) - (SELECT lo FROM s)) / 25 AS bin_lo, (SELECT lo FROM s) + g.bin * ((SELECT hi FROM s) - (SELECT lo FROM s)) / 25 AS bin_hi,
        coalesce(c.n, 0) AS count
-FROM g CROSS JOIN s LEFT JOIN (SELECT bin, count(*) n FROM b GROUP BY bin) c USING (bin)
+FROM g LEFT JOIN (SELECT bin, count(*) n FROM b GROUP BY bin) c USING (bin)
 """
 
 

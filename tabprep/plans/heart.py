@@ -88,8 +88,8 @@ def median_impute(spark, data_dir):
 
 MEDIAN_IMPUTE_SQL = """
 WITH m AS (SELECT """ + ", ".join(f"median({c}::DOUBLE) AS {c}" for c in MEASUREMENTS) + """ FROM heart_exams)
-SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}::DOUBLE, m.{c}) AS {c}" for c in MEASUREMENTS) + """
-FROM heart_exams h CROSS JOIN m
+SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}::DOUBLE, (SELECT {c} FROM m)) AS {c}" for c in MEASUREMENTS) + """
+FROM heart_exams h
 """
 
 
@@ -101,8 +101,8 @@ def discrete_median_impute(spark, data_dir):
 
 DISCRETE_MEDIAN_IMPUTE_SQL = """
 WITH m AS (SELECT """ + ", ".join(f"quantile_disc({c}, 0.5) AS {c}" for c in MEASUREMENTS) + """ FROM heart_exams)
-SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}, m.{c}) AS {c}" for c in MEASUREMENTS) + """
-FROM heart_exams h CROSS JOIN m
+SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}, (SELECT {c} FROM m)) AS {c}" for c in MEASUREMENTS) + """
+FROM heart_exams h
 """
 
 
@@ -117,8 +117,8 @@ WITH m AS (SELECT """ + ", ".join(
     f"(SELECT {c} FROM heart_exams WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
     for c in MODE_COLUMNS
 ) + """)
-SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}, m.{c}) AS {c}" for c in MODE_COLUMNS) + """
-FROM heart_exams h CROSS JOIN m
+SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}, (SELECT {c} FROM m)) AS {c}" for c in MODE_COLUMNS) + """
+FROM heart_exams h
 """
 
 
@@ -130,8 +130,8 @@ def max_impute(spark, data_dir):
 
 MAX_IMPUTE_SQL = """
 WITH m AS (SELECT """ + ", ".join(f"max({c}) AS {c}" for c in MAX_COLUMNS) + """ FROM heart_exams)
-SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}, m.{c}) AS {c}" for c in MAX_COLUMNS) + """
-FROM heart_exams h CROSS JOIN m
+SELECT h.exam_id, """ + ", ".join(f"coalesce(h.{c}, (SELECT {c} FROM m)) AS {c}" for c in MAX_COLUMNS) + """
+FROM heart_exams h
 """
 
 
@@ -169,11 +169,11 @@ def range_median_replace(spark, data_dir):
 RANGE_MEDIAN_REPLACE_SQL = """
 WITH m1 AS (SELECT median(trestbps::DOUBLE) t, median(oldpeak) o FROM heart_exams),
 s1 AS (SELECT h.exam_id,
-              CASE WHEN h.trestbps < 100 THEN m1.t ELSE h.trestbps::DOUBLE END AS trestbps,
-              CASE WHEN h.oldpeak < 0 OR h.oldpeak > 4 THEN m1.o ELSE h.oldpeak END AS oldpeak
-       FROM heart_exams h CROSS JOIN m1),
+              CASE WHEN h.trestbps < 100 THEN (SELECT t FROM m1) ELSE h.trestbps::DOUBLE END AS trestbps,
+              CASE WHEN h.oldpeak < 0 OR h.oldpeak > 4 THEN (SELECT o FROM m1) ELSE h.oldpeak END AS oldpeak
+       FROM heart_exams h),
 m2 AS (SELECT median(trestbps) t, median(oldpeak) o FROM s1)
-SELECT exam_id, coalesce(trestbps, m2.t) AS trestbps, coalesce(oldpeak, m2.o) AS oldpeak FROM s1 CROSS JOIN m2
+SELECT exam_id, coalesce(trestbps, (SELECT t FROM m2)) AS trestbps, coalesce(oldpeak, (SELECT o FROM m2)) AS oldpeak FROM s1
 """
 
 
@@ -201,10 +201,10 @@ WITH s AS (SELECT """ + ", ".join(
     f"avg({c}::DOUBLE) AS {c}_m, stddev_pop({c}::DOUBLE) AS {c}_s, median({c}::DOUBLE) AS {c}_q" for c in ZSCORE_COLUMNS
 ) + """ FROM heart_exams)
 SELECT h.exam_id, """ + ", ".join(
-    f"CASE WHEN s.{c}_s > 0 AND abs((h.{c} - s.{c}_m) / s.{c}_s) > 3 THEN s.{c}_q ELSE h.{c}::DOUBLE END AS {c}"
+    f"CASE WHEN (SELECT {c}_s FROM s) > 0 AND abs((h.{c} - (SELECT {c}_m FROM s)) / (SELECT {c}_s FROM s)) > 3 THEN (SELECT {c}_q FROM s) ELSE h.{c}::DOUBLE END AS {c}"
     for c in ZSCORE_COLUMNS
 ) + """
-FROM heart_exams h CROSS JOIN s
+FROM heart_exams h
 """
 
 
@@ -236,10 +236,10 @@ WITH h AS (SELECT exam_id,
                   trestbps::DOUBLE trestbps, chol::DOUBLE chol, thalach::DOUBLE thalach, oldpeak FROM heart_exams),
 s AS (SELECT """ + ", ".join(f"avg({c}) {c}_m, stddev_pop({c}) {c}_s" for c in ["age", "trestbps", "chol", "thalach", "oldpeak"]) + """ FROM h)
 SELECT exam_id, """ + ", ".join(
-    f"CASE WHEN s.{c}_s = 0 THEN CASE WHEN h.{c} IS NOT NULL THEN 0.0 END ELSE (h.{c} - s.{c}_m) / s.{c}_s END AS {c}"
+    f"CASE WHEN (SELECT {c}_s FROM s) = 0 THEN CASE WHEN h.{c} IS NOT NULL THEN 0.0 END ELSE (h.{c} - (SELECT {c}_m FROM s)) / (SELECT {c}_s FROM s) END AS {c}"
     for c in ["age", "trestbps", "chol", "thalach", "oldpeak"]
 ) + """
-FROM h CROSS JOIN s
+FROM h
 """
 
 
@@ -481,3 +481,78 @@ def age_band_join(spark, data_dir, page_a=None):
     df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "k").join(table, "k", "left")
     pick = F.when(F.col("age") == F.col("k"), F.col("w")).otherwise(F.col("f"))
     return df.select("exam_id", "age", pick["band"].alias("band"), pick["rate"].alias("rate"))
+
+
+# ---------------------------------------------------------------- reference SQL of the exact jobs above
+
+_DUCK_AGE = (
+    "CASE WHEN regexp_full_match(trim(age), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') AND CAST(trim(age) AS DOUBLE) > 0 "
+    "THEN CAST(trim(age) AS DOUBLE) END"
+)
+_INT_COLUMNS = [
+    n.split()[0] for n in RAW_TYPES.split(", ") if n.split()[1] == "int"
+]
+
+COLUMN_MODES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, (SELECT {c} FROM heart_exams WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS mode, "
+    f"(SELECT count(*) FROM heart_exams WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS frequency"
+    for c in _INT_COLUMNS
+).replace(") AS frequency", "), 0)::BIGINT AS frequency").replace("(SELECT count(*) FROM heart_exams WHERE", "coalesce((SELECT count(*) FROM heart_exams WHERE")
+
+RULE_WEIGHTED_METRICS_SQL = """
+WITH p AS (SELECT target AS y, CASE WHEN coalesce(thalach < 140, false) OR coalesce(oldpeak >= 2, false) THEN 1 ELSE 0 END AS p FROM heart_exams),
+c AS (SELECT y AS c, count(*) AS support, count(*) FILTER (WHERE p = y) AS tp FROM p GROUP BY y),
+k AS (SELECT c.c, c.support, c.tp, (SELECT count(*) FROM p WHERE p.p = c.c) AS predicted FROM c),
+m AS (SELECT support, tp, coalesce(tp / nullif(predicted, 0)::DOUBLE, 0) AS prec, tp / support::DOUBLE AS rec FROM k)
+SELECT sum(support)::BIGINT AS rows, sum(tp) / sum(support)::DOUBLE AS accuracy,
+       sum(support * prec) / sum(support) AS weighted_precision, sum(support * rec) / sum(support) AS weighted_recall,
+       sum(support * coalesce(2 * prec * rec / nullif(prec + rec, 0), 0)) / sum(support) AS weighted_f1
+FROM m
+"""
+
+RULE_LEADERBOARD_BEST_SQL = (
+    "WITH h AS (SELECT *, " + _DUCK_AGE + " AS age_num FROM heart_exams), a AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS model, {i + 1} AS position, avg(CASE WHEN (CASE WHEN coalesce({cond.replace('age', 'age_num')}, false) THEN 1 ELSE 0 END) = target THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy FROM h"
+        for i, (name, cond) in enumerate(RULES)
+    )
+    + ") SELECT model, position, accuracy, row_number() OVER (ORDER BY accuracy DESC, position) = 1 AS best FROM a"
+)
+
+_RULE_COLS = ", ".join(MODEL_COLUMNS)
+
+RULE_CLEAN_SQL = f"""
+WITH h AS (SELECT {_DUCK_AGE} AS age, sex, painloc, painexer, cp, trestbps, smoke, fbs, prop, nitr, pro, diuretic, thaldur, thalach,
+                  exang, oldpeak, slope, target FROM heart_exams),
+modes AS (SELECT """ + ", ".join(
+    f"(SELECT {c} FROM h WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
+    for c in ["sex", "painloc", "painexer", "cp", "exang", "slope"]
+) + """),
+m1 AS (SELECT median(trestbps::DOUBLE) t, median(oldpeak) o, median(thaldur) d, median(thalach::DOUBLE) a FROM h),
+s1 AS (SELECT h.*, CASE WHEN trestbps < 100 THEN (SELECT t FROM m1) ELSE trestbps::DOUBLE END AS t1,
+              CASE WHEN oldpeak < 0 OR oldpeak > 4 THEN (SELECT o FROM m1) ELSE oldpeak END AS o1 FROM h),
+m2 AS (SELECT median(t1) t, median(o1) o FROM s1)
+SELECT age, """ + ", ".join(
+    f"coalesce({c}, (SELECT {c} FROM modes)) AS {c}" for c in ["sex", "painloc", "painexer", "cp"]
+) + """, coalesce(t1, (SELECT t FROM m2)) AS trestbps, smoke, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL OR {c} > 1 THEN 0 ELSE {c} END AS {c}" for c in FLAG_COLUMNS
+) + """, coalesce(thaldur, (SELECT d FROM m1)) AS thaldur, coalesce(thalach::DOUBLE, (SELECT a FROM m1)) AS thalach,
+       coalesce(exang, (SELECT exang FROM modes)) AS exang, coalesce(o1, (SELECT o FROM m2)) AS oldpeak,
+       coalesce(slope, (SELECT slope FROM modes)) AS slope, target
+FROM s1
+"""
+
+RULE_CLEAN_SPARK_PRESET_SQL = f"""
+WITH h AS (SELECT {_DUCK_AGE} AS age, sex, painloc, painexer, cp, trestbps, smoke, fbs, prop, nitr, pro, diuretic, thaldur, thalach,
+                  exang, oldpeak, slope, target FROM heart_exams),
+mx AS (SELECT max(sex) sex, max(painloc) painloc, max(painexer) painexer, max(cp) cp FROM h),
+md AS (SELECT quantile_disc(trestbps, 0.5) t, quantile_disc(oldpeak, 0.5) o, quantile_disc(thaldur, 0.5) d, quantile_disc(thalach, 0.5) a FROM h),
+f AS (SELECT age, """ + ", ".join(f"coalesce({c}, (SELECT {c} FROM mx)) AS {c}" for c in ["sex", "painloc", "painexer", "cp"]) + """,
+             coalesce(trestbps, (SELECT t FROM md)) AS trestbps, smoke, fbs, prop, nitr, pro, diuretic,
+             coalesce(thaldur, (SELECT d FROM md)) AS thaldur, coalesce(thalach, (SELECT a FROM md)) AS thalach, exang,
+             coalesce(oldpeak, (SELECT o FROM md)) AS oldpeak, slope, target FROM h)
+SELECT age, sex, painloc, painexer, cp, CASE WHEN trestbps < 100 THEN 120 ELSE trestbps END AS trestbps, smoke, """ + ", ".join(
+    f"CASE WHEN {c} > 1 THEN 0 ELSE {c} END AS {c}" for c in FLAG_COLUMNS
+) + """, thaldur, thalach, exang, CASE WHEN oldpeak < 0 OR oldpeak > 4 THEN 1.0 ELSE oldpeak END AS oldpeak, slope, target
+FROM f
+"""
