@@ -18,21 +18,25 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 def dense_row_ids(df: DataFrame, order: list[Column], id_col: str = "row_id") -> DataFrame:
     """Number rows 0..n-1 without gaps, following ``order``, on any number of partitions.
 
-    A global sort range-partitions the rows; a unique tie-breaker lets the range
-    partitioner split even a key that holds a third of the table.  The sorted rows get
-    ``monotonically_increasing_id`` (partition index and position), are checkpointed to
-    the shared folder so both passes see the same rows, and each partition's start offset
-    comes from a table with one row per partition, a size bounded by the partition count,
-    which is broadcast.  No step gathers the rows into one task.
+    A global sort range-partitions the rows.  Ties are broken by a hash of the row's
+    content and then by its input position, so the range partitioner can split even a key
+    that holds a third of the table, and only exact copies (interchangeable rows) depend
+    on input order.  The sorted rows get ``monotonically_increasing_id`` (partition index
+    and position) and are checkpointed to the shared folder, so both passes see the same
+    rows even if executors are lost; each partition's start offset comes from a table with
+    one row per partition, a size bounded by the partition count, which is broadcast.  No
+    step gathers the rows into one task.
     """
     from tabprep.session import shared_dir
 
     shared_dir(df.sparkSession)
-    tagged = df.withColumn("__tiebreak", F.monotonically_increasing_id())
+    tagged = df.withColumn("__content", F.xxhash64(*[F.col(c) for c in df.columns])).withColumn(
+        "__tiebreak", F.monotonically_increasing_id()
+    )
     ranked = (
-        tagged.orderBy(*order, F.col("__tiebreak"))
+        tagged.orderBy(*order, F.col("__content"), F.col("__tiebreak"))
         .withColumn("__mid", F.monotonically_increasing_id())
-        .drop("__tiebreak")
+        .drop("__content", "__tiebreak")
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("__mid"), _LOCAL_BITS)
