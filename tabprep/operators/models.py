@@ -85,7 +85,7 @@ def pooled_variance(df: DataFrame, cols: list[str]) -> float:
     return max(q / n - (s / n) ** 2, 0.0) if n else 0.0
 
 
-def fold_metrics(df: DataFrame, fold_col: str, k: int, feature_cols: list[str], label: str, make_estimator, parallelism: int = 4):
+def fold_metrics(df: DataFrame, fold_col: str, k: int, feature_cols: list[str], label: str, make_estimator, parallelism: int = 5):
     """Fit once per fold on the other folds and compute class-1 accuracy, precision,
     recall and F1 on the fold; fits run concurrently like ``CrossValidator(parallelism=)``.
     Returns a list of metric dictionaries, one per fold."""

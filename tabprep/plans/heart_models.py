@@ -134,7 +134,7 @@ def _tuned(estimator, grid_param, values, train, cols, folds, seed):
         evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
         numFolds=folds,
         seed=seed,
-        parallelism=4,
+        parallelism=6,
     )
     fitted = cv.fit(train)
     best = max(range(len(values)), key=lambda i: (fitted.avgMetrics[i], -i))
