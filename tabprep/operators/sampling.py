@@ -84,16 +84,23 @@ def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: s
         cut[g] = boundary
     if not cut:
         return df.withColumn("__chosen", F.lit(False))
-    spark = df.sparkSession
-    # One row per group: the size is bounded by the number of groups, so it is broadcast.
-    cut_df = spark.createDataFrame([(g, b, k) for g, (b, k) in cut.items()], "__cg long, __cb int, __ck long")
+
+    def per_group(values: dict, default):
+        # One literal entry per group; a NULL group is looked up separately.
+        known = {g: v for g, v in values.items() if g is not None}
+        lookup = _map_literal(known)[F.col("__g")] if known else F.lit(None)
+        return F.when(F.col("__g").isNull(), F.lit(values.get(None, default))).otherwise(lookup)
+
     staged = staged.withColumn("__g", F.col("__g").cast("long"))
-    staged = staged.join(F.broadcast(cut_df), staged["__g"].eqNullSafe(cut_df["__cg"])).drop("__cg")
+    staged = staged.withColumn("__cb", per_group({g: b for g, (b, _) in cut.items()}, _BUCKETS)).withColumn(
+        "__ck", per_group({g: k for g, (_, k) in cut.items()}, 0)
+    )
     outside = staged.where(F.col("__b") != F.col("__cb")).withColumn("__chosen", F.col("__b") < F.col("__cb"))
     inside = staged.where(F.col("__b") == F.col("__cb"))
     ranked = dense_row_ids(inside, [F.col("__g"), F.col("__u")] + [F.col(c) if isinstance(c, str) else c for c in ties], "__r")
     firsts = {r["__g"]: r["__r0"] for r in ranked.groupBy("__g").agg(F.min("__r").alias("__r0")).collect()}
-    start = F.coalesce(_map_literal({g: r for g, r in firsts.items() if g is not None})[F.col("__g")], F.lit(firsts.get(None, 0)))
+    known = {g: r for g, r in firsts.items() if g is not None}
+    start = F.coalesce(_map_literal(known)[F.col("__g")], F.lit(firsts.get(None, 0))) if known else F.lit(firsts.get(None, 0))
     inside = ranked.withColumn("__chosen", (F.col("__r") - start) < F.col("__ck")).drop("__r")
     cols = df.columns + ["__chosen"]
     return outside.select(*cols).unionByName(inside.select(*cols))
