@@ -292,24 +292,39 @@ def grouped_quantiles_approx(df: DataFrame, key: str, value: str, probs=(0.5, 0.
     )
 
 
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
 def value_modes(df: DataFrame, cols: list[str]) -> DataFrame:
     """Most frequent non-null value of each column, the smallest on ties: (column, mode, frequency).
 
-    Counted as (column, value) groups with map-side partial counts, so it works for
-    any cardinality; an all-null column gives a NULL mode and frequency 0.
+    Counted as (column, value) groups with map-side partial counts, so it works for any
+    cardinality; an all-null column gives a NULL mode and frequency 0.  Columns are
+    grouped by type family (integers as long, floating point as double, others as text),
+    and ``mode`` takes the family's type when all columns share one, else text.
     """
-    from pyspark.sql.window import Window
-
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("value")) for c in cols]))
-    ).where(F.col("value").isNotNull())
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    w = Window.partitionBy("column").orderBy(F.desc("frequency"), F.asc("value"))
-    best = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    families = {"long": [], "double": [], "string": []}
+    for c in cols:
+        t = df.schema[c].dataType
+        fam = "long" if isinstance(t, INTEGRAL_TYPES) else "double" if isinstance(t, FLOAT_TYPES) else "string"
+        families[fam].append(c)
+    used = [f for f, cs in families.items() if cs]
+    out_type = used[0] if len(used) == 1 else "string"
+    parts = []
+    for fam in used:
+        long = df.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(fam).alias("value")) for c in families[fam]]))
+        ).where(F.col("value").isNotNull())
+        counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
+        w = Window.partitionBy("column").orderBy(F.desc("frequency"), F.asc("value"))
+        best = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+        parts.append(best.select("column", F.col("value").cast(out_type).alias("value"), "frequency"))
+    best = parts[0]
+    for p in parts[1:]:
+        best = best.unionByName(p)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, position int")
-    return (
-        names.join(best, "column", "left")
-        .select("column", F.col("value").alias("mode"), F.coalesce("frequency", F.lit(0)).alias("frequency"), "position")
+    return names.join(best, "column", "left").select(
+        "column", F.col("value").alias("mode"), F.coalesce("frequency", F.lit(0)).alias("frequency"), "position"
     )
 
 

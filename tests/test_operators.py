@@ -271,3 +271,12 @@ def test_sample_n_large_uses_buckets(spark):
     s2 = sampling.sample_n(df.repartition(11), 12000, 5).toPandas()
     assert len(s1) == 12000 == len(s2)
     assert sorted(map(tuple, s1.values.tolist())) == sorted(map(tuple, s2.values.tolist()))
+
+
+def test_modes_of_mixed_types(spark):
+    df = spark.createDataFrame([(1.5, "b", 2), (1.5, "a", 2), (2.5, "a", None), (None, None, None)], "x double, s string, i int")
+    got = {r.column: (r.mode, r.frequency) for r in stats.value_modes(df, ["x", "s", "i"]).collect()}
+    assert got == {"x": ("1.5", 2), "s": ("a", 2), "i": ("2", 2)}
+    assert clean.fit_modes(df, ["x"]) == {"x": 1.5}
+    filled = clean.impute_mode(df, ["x", "i"]).collect()
+    assert [(r.x, r.i) for r in filled] == [(1.5, 2), (1.5, 2), (2.5, 2), (1.5, 2)]
