@@ -78,36 +78,47 @@ def parse_car_lines(lines: DataFrame) -> DataFrame:
     'record' for complete records, 'bad' otherwise) and the four typed record fields.
     CSV needs four fields (quotes removed); JSON is one object, a bare NaN allowed; XML is
     one ``<row>`` element with child elements.  Missing JSON and XML keys read as NULL.
+    Lines are split by format first, so each line goes through its own parser only.
     """
     payload = F.col("payload")
-    fmt = F.col("format")
-    csv_parts = F.split(payload, _CSV_SPLIT, -1)
-    csv_field = lambda i: F.regexp_replace(F.try_element_at(csv_parts, F.lit(i + 1)), '"', "")
-    json_schema = ", ".join(f"{f} string" for f in CAR_FIELDS) + ", _corrupt_record string"
-    js = F.from_json(payload, json_schema, {"allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    schema = ", ".join(f"{f} string" for f in CAR_FIELDS) + ", _corrupt_record string"
+
+    csv_lines = lines.where(F.col("format") == "csv")
+    parts = F.split(payload, _CSV_SPLIT, -1)
+    csv_kind = (
+        F.when(F.col("line_no") == 1, "structure").when(F.size(parts) == 4, "record").otherwise("bad")
+    )
+    csv_out = csv_lines.withColumn("line_kind", csv_kind).withColumns(
+        {f"__{f}": F.regexp_replace(F.try_element_at(parts, F.lit(i + 1)), '"', "") for i, f in enumerate(CAR_FIELDS)}
+    )
+
+    json_lines = lines.where(F.col("format") == "json")
+    js = F.from_json(payload, schema, {"allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    json_out = json_lines.withColumn("__js", js)
+    json_ok = payload.rlike(r"^\s*\{.*\}\s*$") & F.col("__js").isNotNull() & F.col("__js._corrupt_record").isNull()
+    json_out = json_out.withColumn("line_kind", F.when(json_ok, "record").otherwise("bad")).withColumns(
+        {f"__{f}": F.col(f"__js.{f}") for f in CAR_FIELDS}
+    ).drop("__js")
+
+    xml_lines = lines.where(F.col("format") == "xml")
+    frame = payload.rlike(r"^\s*(<\?xml[^>]*\?>|<root>|</root>)\s*$")
     xs = F.from_xml(
         payload,
-        json_schema,
+        schema,
         {"rowTag": "row", "columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"},
     )
-    is_header = (fmt == "csv") & (F.col("line_no") == 1)
-    is_xml_frame = (fmt == "xml") & payload.rlike(r"^\s*(<\?xml[^>]*\?>|<root>|</root>)\s*$")
-    json_ok = payload.rlike(r"^\s*\{.*\}\s*$") & js.isNotNull() & js["_corrupt_record"].isNull()
-    xml_ok = payload.rlike(r"^\s*<row>.*</row>\s*$") & xs.isNotNull() & xs["_corrupt_record"].isNull()
-    kind = (
-        F.when(is_header | is_xml_frame, "structure")
-        .when((fmt == "csv") & (F.size(csv_parts) == 4), "record")
-        .when((fmt == "json") & json_ok, "record")
-        .when((fmt == "xml") & xml_ok, "record")
-        .otherwise("bad")
-    )
-    fields = {}
-    for i, f in enumerate(CAR_FIELDS):
-        fields[f] = (
-            F.when(fmt == "csv", csv_field(i)).when(fmt == "json", js[f]).when(fmt == "xml", xs[f])
-        )
+    xml_out = xml_lines.withColumn("__xs", F.when(~frame, xs))
+    xml_ok = payload.rlike(r"^\s*<row>.*</row>\s*$") & F.col("__xs").isNotNull() & F.col("__xs._corrupt_record").isNull()
+    xml_out = xml_out.withColumn(
+        "line_kind", F.when(frame, "structure").when(xml_ok, "record").otherwise("bad")
+    ).withColumns({f"__{f}": F.col(f"__xs.{f}") for f in CAR_FIELDS}).drop("__xs")
+
+    other = lines.where(~F.col("format").isin("csv", "json", "xml") | F.col("format").isNull()).withColumn(
+        "line_kind", F.lit("bad")
+    ).withColumns({f"__{f}": F.lit(None).cast("string") for f in CAR_FIELDS})
+
+    out = csv_out.unionByName(json_out).unionByName(xml_out).unionByName(other)
     typed = _typed_car_fields(*[F.col(f"__{f}") for f in CAR_FIELDS])
-    out = lines.withColumn("line_kind", kind).withColumns({f"__{k}": v for k, v in fields.items()})
     out = out.withColumns({k: F.when(F.col("line_kind") == "record", v) for k, v in typed.items()})
     return out.drop(*[f"__{f}" for f in CAR_FIELDS])
 
