@@ -71,13 +71,16 @@ def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: s
     by_group: dict = {}
     for r in counts:
         by_group.setdefault(r["__g"], []).append((r["__b"], r["n"]))
-    cut = {}  # group -> (boundary bucket, rows to take inside it)
+    cut = {}  # group -> (boundary bucket, rows to take inside it); buckets below are taken whole
     for g, items in by_group.items():
         need = quotas.get(g if group else 0, 0)
         acc = 0
-        boundary = (_BUCKETS, 0)
+        boundary = (_BUCKETS, 0)  # the quota covers the whole group
         for b, n in sorted(items):
-            if acc + n >= need:
+            if acc + n == need:
+                boundary = (b + 1, 0)  # the cut falls on a bucket edge: nothing to rank
+                break
+            if acc + n > need:
                 boundary = (b, need - acc)
                 break
             acc += n
@@ -95,14 +98,16 @@ def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: s
     staged = staged.withColumn("__cb", per_group({g: b for g, (b, _) in cut.items()}, _BUCKETS)).withColumn(
         "__ck", per_group({g: k for g, (_, k) in cut.items()}, 0)
     )
-    outside = staged.where(F.col("__b") != F.col("__cb")).withColumn("__chosen", F.col("__b") < F.col("__cb"))
-    inside = staged.where(F.col("__b") == F.col("__cb"))
+    outside = staged.where((F.col("__b") != F.col("__cb")) | (F.col("__ck") == 0)).withColumn("__chosen", F.col("__b") < F.col("__cb"))
+    cols = df.columns + ["__chosen"]
+    if all(k == 0 for _, k in cut.values()):
+        return outside.select(*cols)
+    inside = staged.where((F.col("__b") == F.col("__cb")) & (F.col("__ck") > 0))
     ranked = dense_row_ids(inside, [F.col("__g"), F.col("__u")] + [F.col(c) if isinstance(c, str) else c for c in ties], "__r")
     firsts = {r["__g"]: r["__r0"] for r in ranked.groupBy("__g").agg(F.min("__r").alias("__r0")).collect()}
     known = {g: r for g, r in firsts.items() if g is not None}
     start = F.coalesce(_map_literal(known)[F.col("__g")], F.lit(firsts.get(None, 0))) if known else F.lit(firsts.get(None, 0))
     inside = ranked.withColumn("__chosen", (F.col("__r") - start) < F.col("__ck")).drop("__r")
-    cols = df.columns + ["__chosen"]
     return outside.select(*cols).unionByName(inside.select(*cols))
 
 

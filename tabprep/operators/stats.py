@@ -127,7 +127,11 @@ def missing_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def missing_ratio(df: DataFrame, cols: list[str] | None = None, digits: int = 2) -> DataFrame:
-    """Missing share per column rounded half-even to ``digits``; only shares still above 0."""
+    """Missing share per column rounded half-even to ``digits``; only shares still above 0.
+
+    The shares are filtered inside the array of per-column structs, before it is exploded,
+    which keeps the plan a single aggregate and projection.
+    """
     from tabprep.functions import round_half_even
 
     cols = cols or df.columns
@@ -135,11 +139,13 @@ def missing_ratio(df: DataFrame, cols: list[str] | None = None, digits: int = 2)
         F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)
     ]
     agg = df.agg(*aggs)
-    idx = {c: i for i, c in enumerate(cols)}
-    out = _long_form(
-        agg, cols, {"missing_ratio": lambda n: round_half_even(F.col(f"m{idx[n]}") / F.col("rows"), digits)}
+    structs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"), round_half_even(F.col(f"m{i}") / F.col("rows"), digits).alias("missing_ratio"))
+            for i, c in enumerate(cols)
+        ]
     )
-    return out.where(F.col("missing_ratio") > 0)
+    return agg.select(F.inline(F.filter(structs, lambda s: s["missing_ratio"] > 0)))
 
 
 def _moments(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -409,7 +409,7 @@ def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
         F.lit("carrier").alias("section"), F.col("Reporting_Airline").alias("key"),
         F.lit("dep_delay_skew").alias("metric"), F.col("raw_dep_delay_skew").alias("value"),
     )
-    missing = stats.missing_ratio(chosen.drop("raw_dep_delay")).select(
+    missing = stats.missing_ratio(sample, [c for c in df.columns]).select(
         F.lit("sample_missing").alias("section"), F.col("column").alias("key"), F.lit("missing_ratio").alias("metric"),
         F.col("missing_ratio").alias("value"),
     )
