@@ -556,3 +556,25 @@ SELECT age, sex, painloc, painexer, cp, CASE WHEN trestbps < 100 THEN 120 ELSE t
 ) + """, thaldur, thalach, exang, CASE WHEN oldpeak < 0 OR oldpeak > 4 THEN 1.0 ELSE oldpeak END AS oldpeak, slope, target
 FROM f
 """
+
+_CORR_COLUMNS = ["age", "trestbps", "chol", "thalach", "oldpeak", "thaldur", "target"]
+
+
+def _correlation_sql() -> str:
+    """DuckDB statement of the pairwise-complete correlation matrix from regression sums."""
+    rows = []
+    for a in _CORR_COLUMNS:
+        for b in _CORR_COLUMNS:
+            if a == b:
+                corr = f"CASE WHEN regr_count({a}, {a}) >= 2 AND regr_sxx({a}, {a}) > 0 THEN 1.0 END"
+            else:
+                corr = (
+                    f"CASE WHEN regr_sxx({b}, {a}) * regr_syy({b}, {a}) > 0 "
+                    f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END"
+                )
+            rows.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, ({corr})::DOUBLE AS corr FROM h")
+    cols = ", ".join(f"{c}::DOUBLE AS {c}" for c in _CORR_COLUMNS if c != "age")
+    return f"WITH h AS (SELECT {_DUCK_AGE} AS age, {cols} FROM heart_exams)\n" + "\nUNION ALL ".join(rows)
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()

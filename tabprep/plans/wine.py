@@ -257,3 +257,20 @@ def feature_set_selection(spark, data_dir, trials: int = 50, sd: float = 1.2, se
         rows,
         "feature_set string, test_accuracy double, chosen boolean, noisy_mean_accuracy double, std_error double, ci_low double, ci_high double",
     )
+
+
+def _sequential_filter_sql() -> str:
+    """DuckDB statement of the sequential z-score filter: one CTE per measurement."""
+    all_cols = ["sample_id", "color"] + MEASUREMENTS + ["quality"]
+    ctes = ["s0 AS (SELECT * FROM wine_samples WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in all_cols) + ")"]
+    for i, c in enumerate(MEASUREMENTS, start=1):
+        prev = f"s{i - 1}"
+        sd = f"(SELECT stddev_samp({c}) FROM {prev})"
+        mean = f"(SELECT avg({c}) FROM {prev})"
+        ctes.append(
+            f"s{i} AS (SELECT * FROM {prev} WHERE coalesce({sd}, 0) = 0 OR abs({c} - {mean}) / {sd} - 3 < 0.01)"
+        )
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM s{len(MEASUREMENTS)}"
+
+
+ZSCORE_FILTER_SQL = _sequential_filter_sql()
