@@ -578,3 +578,7 @@ def _correlation_sql() -> str:
 
 
 CORRELATION_MATRIX_SQL = _correlation_sql()
+
+RAW_APPEND_LOAD_SQL = "SELECT " + ", ".join(
+    (f"{_DUCK_AGE} AS age" if n == "age" else n) for n in [part.split()[0] for part in RAW_TYPES.split(", ")]
+) + " FROM heart_exams"

@@ -274,3 +274,5 @@ def _sequential_filter_sql() -> str:
 
 
 ZSCORE_FILTER_SQL = _sequential_filter_sql()
+
+TABLE_RELOAD_SQL = "SELECT * FROM wine_samples"
