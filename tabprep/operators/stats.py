@@ -83,7 +83,8 @@ def quantiles_from_counts(counts: DataFrame, probs, keys: tuple = ("column",)) -
     interpolated: position h = 1 + p(n - 1) between the order statistics at floor(h) and
     ceil(h); discrete: the smallest value whose cumulative share reaches p.  A running
     count over each column's distinct values (a sort that spills, not an in-memory map)
-    locates the order statistics.  Returns (column, q{i}, d{i}) for each probability.
+    locates the order statistics.  Returns (column, distinct_count, q{i}, d{i}) for each
+    probability, where distinct_count is the number of distinct values.
     """
     keys = list(keys)
     ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -98,9 +99,10 @@ def quantiles_from_counts(counts: DataFrame, probs, keys: tuple = ("column",)) -
             F.max(h - lo_rank).alias(f"__f{i}"),
             F.min(F.when(F.col("cum") / F.col("tot") >= F.lit(float(p)), F.col("value"))).alias(f"d{i}"),
         ]
-    agg = cum.groupBy(*keys).agg(*aggs)
+    agg = cum.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("distinct_count"))
     return agg.select(
         *keys,
+        "distinct_count",
         *[
             (F.col(f"__lo{i}") + F.col(f"__f{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(f"q{i}")
             for i in range(len(probs))
@@ -148,6 +150,29 @@ def missing_ratio(df: DataFrame, cols: list[str] | None = None, digits: int = 2)
     return agg.select(F.inline(F.filter(structs, lambda s: s["missing_ratio"] > 0)))
 
 
+def summary_from_counts(counts: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """count, mean, sample std, min, max, distinct count and exact quantiles per column,
+    all from a (column, value, n) table of numeric values.
+
+    The table has one row per distinct value, so these second-stage computations are
+    cheap; the deviation is a two-pass sum of n (v - mean)^2 for accuracy.  Returns
+    (column, count, mean, std, min, max, distinct_count, q{i}...).
+    """
+    per_column = Window.partitionBy("column")
+    n = F.col("n").cast("double")
+    centred = counts.withColumn("__mean", F.sum(n * F.col("value")).over(per_column) / F.sum(n).over(per_column))
+    moments = centred.groupBy("column").agg(
+        F.sum("n").alias("count"),
+        F.first("__mean").alias("mean"),
+        F.sum(n * (F.col("value") - F.col("__mean")) * (F.col("value") - F.col("__mean"))).alias("__ss"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    std = F.when(F.col("count") > 1, F.sqrt(F.col("__ss") / (F.col("count") - 1)))
+    q = quantiles_from_counts(counts, probs)
+    return moments.select("column", "count", "mean", std.alias("std"), "min", "max").join(q, "column")
+
+
 def _moments(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min and max of numeric columns: one code-generated aggregate."""
     aggs = []
@@ -183,41 +208,74 @@ def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of numeric columns.
 
     Quartiles interpolate between order statistics (1, 2, 3, 10 gives 1.75, 2.5, 4.75),
-    which ``DataFrame.summary`` does not do.  Moments come from one aggregate, quartiles
-    from the value-count table; the two small results are joined on the column name.
+    which ``DataFrame.summary`` does not do.  One scan builds the value-count table and
+    every statistic is computed from it; a column without values has count 0.
     """
     cols = cols or numeric_columns(df)
-    out = _moments(df, cols).join(_quartiles(df, cols), "column", "left")
-    return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    exact, other = _split_by_exactness(df, cols)
+    if other:
+        # Long and decimal columns: exact moments from one aggregate, quartiles from counts.
+        out = _moments(df, cols).join(_quartiles(df, cols), "column", "left")
+        return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    summary = summary_from_counts(value_counts(df, cols, numeric=True))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(summary, "column", "left").select(
+        "column",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        "mean", "std", "min",
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"),
+        "max",
+    )
 
 
 def profile(df: DataFrame, continuous_from: int = 100) -> DataFrame:
     """One row per column: describe statistics (NULL for non-numeric columns), missing
     share, distinct non-null values, and 'Continuous' when those reach ``continuous_from``.
 
-    Passes: one aggregate for null counts and moments, and the value-count tables (one
-    for numeric, one for other columns) that give distinct counts and quartiles.
+    Three scans: a row and NULL count aggregate, the numeric value-count table (moments,
+    quartiles and distinct counts of int and floating-point columns) and the text
+    value-count table (distinct counts of the other columns, and their moments when
+    numeric, such as long columns).
     """
     cols = df.columns
     numeric = numeric_columns(df)
-    aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)]
-    aggs += [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
+    exact, text = _split_by_exactness(df, cols)
     idx = {c: i for i, c in enumerate(cols)}
-    nulls = _long_form(
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]
+    base = _long_form(
         df.agg(*aggs),
         cols,
-        {"count": lambda n: F.col(f"n{idx[n]}"), "missing_percent": lambda n: F.col(f"z{idx[n]}") / F.col("rows")},
+        {"count": lambda n: F.col(f"n{idx[n]}"), "missing_percent": lambda n: (F.col("rows") - F.col(f"n{idx[n]}")) / F.col("rows")},
     )
-    out = nulls.join(distinct_counts(df, cols).withColumnRenamed("distinct_count", "unique_val"), "column")
-    if numeric:
-        out = out.join(describe(df, numeric).drop("count"), "column", "left")
-    else:
-        for k in ("mean", "std", "min", "q25", "q50", "q75", "max"):
-            out = out.withColumn(k, F.lit(None).cast("double"))
-    var_type = F.when(F.col("unique_val") >= continuous_from, "Continuous").otherwise("Categorical")
+    null_d = F.lit(None).cast("double")
+    pieces = []
+    if exact:
+        summary = summary_from_counts(value_counts(df, exact, numeric=True))
+        pieces.append(
+            summary.select(
+                "column", "distinct_count", "mean", "std", "min",
+                F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
+            )
+        )
+    if text:
+        d = value_counts(df, text, numeric=False).groupBy("column").agg(F.count(F.lit(1)).alias("distinct_count"))
+        d = d.select("column", "distinct_count", *[null_d.alias(k) for k in ("mean", "std", "min", "q25", "q50", "q75", "max")])
+        other_numeric = [c for c in text if c in numeric]
+        if other_numeric:
+            d = d.where(~F.col("column").isin(other_numeric)).unionByName(
+                describe(df, other_numeric).drop("count").join(
+                    d.select("column", "distinct_count").where(F.col("column").isin(other_numeric)), "column"
+                )
+            )
+        pieces.append(d)
+    per_value = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+    out = base.join(per_value, "column", "left")
+    unique = F.coalesce(F.col("distinct_count"), F.lit(0).cast("long"))
+    var_type = F.when(unique >= continuous_from, "Continuous").otherwise("Categorical")
     return out.select(
-        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max", "missing_percent", "unique_val",
-        var_type.alias("var_type"),
+        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max", "missing_percent",
+        unique.alias("unique_val"), var_type.alias("var_type"),
     )
 
 

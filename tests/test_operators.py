@@ -280,3 +280,20 @@ def test_modes_of_mixed_types(spark):
     assert clean.fit_modes(df, ["x"]) == {"x": 1.5}
     filled = clean.impute_mode(df, ["x", "i"]).collect()
     assert [(r.x, r.i) for r in filled] == [(1.5, 2), (1.5, 2), (2.5, 2), (1.5, 2)]
+
+
+def test_profile_mixed_types(spark):
+    rows = [(1, 10_000_000_000, 1.0, "a"), (2, 10_000_000_000, 2.0, None), (2, None, None, "b"), (None, 5, 10.0, "b")]
+    df = spark.createDataFrame(rows, "i int, l long, d double, s string")
+    got = {r.column: r for r in stats.profile(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["i", "l", "d", "s"])
+    for c in ["i", "l", "d"]:
+        v = pdf[c].dropna().astype(float)
+        r = got[c]
+        assert (r["count"], r.unique_val) == (len(v), v.nunique())
+        assert r.mean == pytest.approx(v.mean()) and r.std == pytest.approx(v.std())
+        assert (r.min, r.max) == (v.min(), v.max())
+        assert (r.q25, r.q50, r.q75) == pytest.approx(tuple(v.quantile([0.25, 0.5, 0.75])))
+        assert r.missing_percent == pytest.approx(pdf[c].isna().mean())
+    s = got["s"]
+    assert (s["count"], s.unique_val, s.mean, s.var_type) == (3, 2, None, "Categorical")
