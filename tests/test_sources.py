@@ -29,7 +29,7 @@ PAGE = """<html><head><script>var t = '<table><tr><td>x</td></tr></table>'; var
 <div class='card-body'><ul>
 <li class='main'>Share of adults who smoked daily: men (15.9%)</li>
 <li class='main extra'>Share of adults who smoked daily: women (22.1%)</li>
-<li>Share unchanged since last survey</li></ul></div>
+<li>Share unchanged since last year</li></ul></div>
 <div class='card-body'><ul>
 <li>Share of adults who smoked daily aged 18–24 years (5.9%)</li>
 <li>Share of adults who smoked daily aged 65 and older (20.7%)</li>
