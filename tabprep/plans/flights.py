@@ -418,8 +418,8 @@ def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
     )
 
 
-def long_airtime_legs(spark, data_dir, condition: str = "AirTime > 500"):
-    """Records matching a Spark SQL condition (by default air time above 500 minutes),
+def long_airtime_legs(spark, data_dir, condition: str = "AirTime > 400"):
+    """Records matching a Spark SQL condition (by default air time above 400 minutes),
     with their month, carrier, flight, route, air time and distance.  The condition is
     a plain ``where`` on the scan, so Parquet statistics can skip row groups."""
     cols = ["Month", "DayofMonth", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "AirTime", "Distance", "source_file"]
@@ -428,5 +428,5 @@ def long_airtime_legs(spark, data_dir, condition: str = "AirTime > 500"):
 
 LONG_AIRTIME_LEGS_SQL = """
 SELECT Month, DayofMonth, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, AirTime, Distance, source_file
-FROM flight_legs WHERE AirTime > 500
+FROM flight_legs WHERE AirTime > 400
 """
