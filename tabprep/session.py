@@ -19,13 +19,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir``.  Only a local session without that
     setting gets a private temporary folder, since a local folder is not visible
-    to the executors of a cluster.
+    to the executors of a cluster.  A remote (Connect) session must name the folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
