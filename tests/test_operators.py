@@ -297,3 +297,14 @@ def test_profile_mixed_types(spark):
         assert r.missing_percent == pytest.approx(pdf[c].isna().mean())
     s = got["s"]
     assert (s["count"], s.unique_val, s.mean, s.var_type) == (3, 2, None, "Categorical")
+
+
+def test_full_join_small_dimension_matches_full_outer(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "z")], "id long, k string")
+    dim = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0), (None, 4.0)], "dk string, v double")
+    expected = facts.join(dim, facts["k"] == dim["dk"], "full")
+    cols = ["id", "k", "dk", "v"]
+    for limit in (1_000_000, 2):  # broadcast path, then the plain full-join fallback
+        got = relational.full_join_small_dimension(facts, dim, "k", "dk", max_dim_rows=limit).select(cols)
+        assert got.exceptAll(expected.select(cols)).count() == 0
+        assert expected.select(cols).exceptAll(got).count() == 0
