@@ -308,3 +308,12 @@ def test_full_join_small_dimension_matches_full_outer(spark):
         got = relational.full_join_small_dimension(facts, dim, "k", "dk", max_dim_rows=limit).select(cols)
         assert got.exceptAll(expected.select(cols)).count() == 0
         assert expected.select(cols).exceptAll(got).count() == 0
+
+
+def test_empty_columns(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "x double, y double")
+    assert stats.equal_width_histogram(df, "x", 25).count() == 0
+    q = {(r.column, r.p): (r.interpolated, r.discrete) for r in stats.quantiles(df, ["x", "y"], (0.5,)).collect()}
+    assert q == {("x", 0.5): (None, None), ("y", 0.5): (1.5, 1.0)}
+    d = {r.column: r for r in stats.describe(df, ["x", "y"]).collect()}
+    assert d["x"]["count"] == 0 and d["x"].mean is None and d["y"]["count"] == 2
