@@ -317,3 +317,17 @@ def test_empty_columns(spark):
     assert q == {("x", 0.5): (None, None), ("y", 0.5): (1.5, 1.0)}
     d = {r.column: r for r in stats.describe(df, ["x", "y"]).collect()}
     assert d["x"]["count"] == 0 and d["x"].mean is None and d["y"]["count"] == 2
+
+
+def test_grouped_quantiles_approx_rank_error(spark):
+    rng = random.Random(4)
+    rows = [("hot", float(rng.randint(-30, 300))) for _ in range(3000)] + [("cold", float(v)) for v in range(50)] + [("none", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = stats.grouped_quantiles_approx(df, "k", "x").collect()
+    assert {r.k for r in got} == {"hot", "cold"}
+    for r in got:
+        vals = [x for k, x in rows if k == r.k and x is not None]
+        n = len(vals)
+        assert r.value in vals
+        assert sum(v < r.value for v in vals) <= (r.p + 0.01) * n
+        assert sum(v <= r.value for v in vals) >= (r.p - 0.01) * n
