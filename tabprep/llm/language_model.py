@@ -12,13 +12,11 @@ from tabprep.llm.staging import Stages
 from tabprep.session import load_table
 
 #: Classes of words: frequent words have one each, the others share one by their last bytes.
-FREQUENT, CLASSES = 32, 64
+FREQUENT, CLASSES = 16, 32
 #: Rows of the weight table for each feature: previous word, previous two words, word before the previous.
 FEATURES = (8192, 16384, 8192)
-#: Passes of gradient updates over the training documents.
-PASSES = 2
-#: A word is looked up locally if it makes up at least one in so many training tokens; there are at most as many such words.
-COMMON = 1 << 22
+#: Slots for the counts that travel with the tasks, each held by the most frequent of the words that fall into it.
+SLOTS = 1 << 18
 _BLOCKS = 128
 END = 0x2545F4914F6CDD1D
 
@@ -36,7 +34,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray):
 
 def _count(batches):
     for batch in batches:
-        for _, data, offsets in S.slices(batch.column("text"), 8 << 20):
+        for _, data, offsets in S.slices(batch.column("text"), 2 << 20):
             ids, group, _ = _tokens(data, offsets)
             ids, first, count = np.unique(ids, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(group[first].astype(np.int32)), pa.array(count)], ["token", "class", "count"])
@@ -45,9 +43,11 @@ def _count(batches):
 class Model:
     """Word counts of common words, and the weights of the class model."""
 
-    def __init__(self, top: np.ndarray, common: tuple[np.ndarray, np.ndarray], prior: np.ndarray):
-        self.top, (self.tokens, self.counts) = top, common
-        self.order = np.argsort(top)
+    def __init__(self, top: np.ndarray, tokens: np.ndarray, counts: np.ndarray, prior: np.ndarray):
+        self.top, self.order = top, np.argsort(top)
+        self.tokens, self.counts = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
+        slot = (tokens & np.uint64(SLOTS - 1)).astype(np.int64)
+        self.tokens[slot], self.counts[slot] = tokens, counts
         self.prior = prior
         self.weights = np.zeros((sum(FEATURES), CLASSES), np.float32)
 
@@ -83,8 +83,11 @@ class Model:
         return x
 
 
-def _gradient(model: Model):
-    """Observed and expected class counts of each weight row, summed over the task's tokens, in blocks."""
+def _gradient(model: Model, feature: int | None):
+    """Observed class counts of each weight row, and those the model expects for the rows of ``feature``.
+
+    Both are sums over the task's tokens, cut into blocks of rows.
+    """
 
     def run(batches):
         observed = np.zeros((sum(FEATURES), CLASSES), np.float32)
@@ -93,13 +96,14 @@ def _gradient(model: Model):
             for _, data, offsets in S.slices(batch.column("text"), 1 << 19):
                 ids, group, borders = _tokens(data, offsets)
                 rows, classes = model.features(ids, borders), model.classes(ids, group)
-                p = model.probabilities(rows) if model.weights.any() else None
-                for own in rows:
-                    observed += np.bincount(own * CLASSES + classes, minlength=observed.size).reshape(observed.shape)
-                    if p is not None:
-                        order = np.argsort(own, kind="stable")
-                        heads = np.flatnonzero(np.diff(own[order], prepend=-1))
-                        expected[own[order[heads]]] += np.add.reduceat(p[order], heads)
+                p = np.ascontiguousarray(model.probabilities(rows).T) if feature is not None else None
+                for own in rows if feature is None else rows[feature : feature + 1]:
+                    np.add.at(observed.reshape(-1), own * CLASSES + classes, np.float32(1))
+                if p is not None:
+                    order = np.argsort(rows[feature], kind="stable")
+                    own = rows[feature][order]
+                    heads = np.flatnonzero(np.diff(own, prepend=-1))
+                    expected[own[heads]] += np.add.reduceat(np.take(p, order, axis=1), heads, axis=1).T
         size = len(observed) // _BLOCKS
         cut = lambda x: pa.array([x[k * size : (k + 1) * size].tobytes() for k in range(_BLOCKS)], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BLOCKS, dtype=np.int32)), cut(observed), cut(expected)], ["block", "observed", "expected"])
@@ -121,15 +125,19 @@ def _add_blocks(batches):
 
 
 def _train(model: Model, docs: DataFrame) -> None:
-    """Distributed gradient updates: tasks sum over their documents, Spark adds the sums by block."""
+    """Distributed gradient updates: tasks sum over their documents, Spark adds the sums by block.
+
+    The first update moves all weights, the second corrects those of the previous word, which
+    most of the other features overlap with.
+    """
     schema = "block int, observed binary, expected binary"
     share = np.exp(model.prior)
-    for step in range(PASSES):
-        rows = docs.mapInArrow(_gradient(model), schema).repartition(_BLOCKS, "block").mapInArrow(_add_blocks, schema).collect()  # the size of the weights
+    for feature in (None, 0):
+        rows = docs.mapInArrow(_gradient(model, feature), schema).repartition(_BLOCKS, "block").mapInArrow(_add_blocks, schema).collect()  # the size of the weights
         rows.sort(key=lambda r: r["block"])
         observed, expected = (np.concatenate([np.frombuffer(r[c]) for r in rows]).reshape(-1, CLASSES) for c in ("observed", "expected"))
         total = observed.sum(axis=1, keepdims=True)
-        if step == 0:  # all weights are zero: the best step of one feature alone, shared among the features
+        if feature is None:  # all weights are zero: the best step of one feature alone, shared among the features
             smooth = (observed + 20 * share) / (total + 20)
             model.weights = (np.log(smooth / share) / 2).astype(np.float32)
         else:  # a damped Newton step on the diagonal
@@ -140,14 +148,15 @@ def _score(model: Model, class_cost: np.ndarray):
     """Class part of each text's score, the counts of its common words, and its other words."""
 
     def run(batches):
+        log_counts = np.log10(model.counts + 0.1)
         for batch in batches:
             for row0, data, offsets in S.slices(batch.column("text"), 1 << 19):
                 ids, group, borders = _tokens(data, offsets)
                 classes = model.classes(ids, group)
                 p = model.probabilities(model.features(ids, borders))[np.arange(len(ids)), classes]
-                at = np.minimum(np.searchsorted(model.tokens, ids), max(len(model.tokens) - 1, 0))
-                common = model.tokens[at] == ids if len(model.tokens) else np.zeros(len(ids), bool)
-                logs = np.where(common, np.log10(model.counts[at] + 0.1), 0.0) if len(model.tokens) else np.zeros(len(ids))
+                slot = (ids & np.uint64(SLOTS - 1)).astype(np.int64)
+                common = model.tokens[slot] == ids
+                logs = np.where(common, log_counts[slot], 0.0)
                 own = np.where(classes < FREQUENT, logs, 0.0)
                 add = lambda x: pa.array(np.add.reduceat(x, borders[:-1]))
                 rare = np.concatenate([[0], np.cumsum(~common)])[borders]
@@ -169,7 +178,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     each token's class given the previous two words (a softmax over hashed n-gram and skip
     features, trained on all training documents), times that of the word in its class.
 
-    Counts of common words travel with the tasks, at most ``COMMON`` of them; the other words
+    Counts of common words travel with the tasks, at most ``SLOTS`` of them; the other words
     are looked up by a join.  Null and empty texts consist of an end.  A null identifier
     counts as empty text and is held out.  Without training documents all words are unknown.
     """
@@ -180,9 +189,8 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     counts = stages.keep(training.mapInArrow(_count, "token long, class int, count long").groupBy("token").agg(F.min("class").alias("class"), F.sum("count").alias("count")), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     top = [r["token"] for r in counts.where(F.col("token") != END).orderBy(F.desc("count"), "token").limit(FREQUENT - 1).collect()]
-    common = counts.where(F.col("count") * COMMON >= total).select("token", "count").toPandas()
-    tokens = common["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
+    held = counts.groupBy(F.col("token").bitwiseAND(SLOTS - 1).alias("slot")).agg(F.max(F.struct("count", "token")).alias("best"))
+    common = held.select("best.*").toPandas()
     own = {token: k for k, token in enumerate([END, *top])}
     by_class = counts.where(~F.col("token").isin(list(own))).groupBy("class").agg(F.sum("count"), F.count(F.lit(1))).collect()
     size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -192,14 +200,14 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     for token, k in own.items():
         size[k] = known.get(token, 0)
     prior = np.log((size + 0.1) / (size + 0.1).sum()).astype(np.float32)
-    model = Model(np.array(list(own), np.int64).view(np.uint64), (tokens[order], common["count"].to_numpy(np.int64)[order]), prior)
+    model = Model(np.array(list(own), np.int64).view(np.uint64), common["token"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.int64), prior)
     _train(model, training)
     cost = np.where(np.arange(CLASSES) < FREQUENT, 0, np.log10(size + 0.1 * (kinds + 1)))
     schema = f"id {docs.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_common long, log_counts double, class_score double, rare array<bigint>"
     parts = stages.keep(docs.mapInArrow(_score(model, cost), schema).withColumn("row", F.monotonically_increasing_id()), "parts")
     rare = parts.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count(F.lit(1)).alias("n"))
     count = F.coalesce("count", F.lit(0))
-    rare = rare.join(counts.where(F.col("count") * COMMON < total), "token", "left").groupBy("row").agg(F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("n_rare"), F.sum(F.col("n") * F.log10(count + 0.1)).alias("log_rare"))
+    rare = rare.join(counts, "token", "left").groupBy("row").agg(F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("n_rare"), F.sum(F.col("n") * F.log10(count + 0.1)).alias("log_rare"))
     filled = {"n_rare": F.coalesce("n_rare", F.lit(0)), "log_rare": F.coalesce("log_rare", F.lit(0.0))}
     whole = parts.drop("rare").join(rare, "row", "left").withColumns(filled)
     logs = F.col("log_counts") + F.col("log_rare")
