@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tabprep.llm import spans as S
+from tabprep.llm.staging import small_batches
 from tabprep.session import load_table
 
 _BLANK = "▁".encode()
@@ -143,7 +144,7 @@ def _encode(model: bytes):
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, Encoder(model))
         for batch in batches:
             rest = [c for c in batch.schema.names if c != "_text"]
-            for row0, data, offsets in S.slices(batch.column("_text"), 2 << 20):
+            for row0, data, offsets in S.slices(batch.column("_text"), 1 << 20):
                 ids, borders, begins, ends = encoder.encode(data, offsets)
                 lists = [x.tolist() for x in np.split(ids, borders[1:-1])]
                 decoded = encoder.processor.decode(lists, num_threads=1)
@@ -168,6 +169,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
     """
     with open(model_path, "rb") as file:
         model = file.read()
+    small_batches(docs.sparkSession)
     new = ["ids", "begins", "ends", "decoded"]
     source = docs.withColumn("_text", F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))).drop(*new)
     fields = [f for f in source.schema.fields if f.name != "_text"]

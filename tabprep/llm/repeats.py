@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tabprep.llm import spans as S
 from tabprep.llm.staging import Stages
@@ -41,7 +41,7 @@ def _items(data: np.ndarray, offsets: np.ndarray, by_word: bool):
 def _find_runs(window: int, gram: int, by_word: bool):
     def run(batches):
         for batch in batches:
-            for row0, data, offsets in S.slices(batch.column("text"), 1 << 20):
+            for row0, data, offsets in S.slices(batch.column("text")):
                 codes, borders, _, _ = _items(data, offsets, by_word)
                 grams = S.gram_ids(codes, gram)
                 first, last, anchor = S.anchored_runs(grams, gram, window, borders)
@@ -65,7 +65,7 @@ def _cut_out(window: int, by_word: bool):
 
     def run(batches):
         for batch in batches:
-            for row0, data, offsets in S.slices(batch.column("text"), 1 << 20):
+            for row0, data, offsets in S.slices(batch.column("text")):
                 n = len(offsets) - 1
                 runs = batch.column("runs").slice(row0, n)
                 size = runs.value_lengths().to_numpy()
@@ -123,11 +123,10 @@ def repeated_windows(docs: DataFrame, window: int, depths: tuple[int, ...], by_w
     return out
 
 
-def _remove(window: int, by_word: bool, schema_names: list[str]):
+def _remove(window: int, by_word: bool, text_column: str, schema_names: list[str]):
     def run(batches):
         for batch in batches:
-            text = batch.column("_text")
-            for row0, data, offsets in S.slices(text, 1 << 20):
+            for row0, data, offsets in S.slices(batch.column(text_column)):
                 n = len(offsets) - 1
                 part = batch.slice(row0, n)
                 runs = part.column("_runs").fill_null([])
@@ -173,10 +172,8 @@ def without_repeats(docs: DataFrame, id_column: str, text_column: str, window: i
     runs = runs.groupBy("id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
     runs = runs.withColumnsRenamed({"id": "_id", "text_key": "_key"})
     new = ["n_items", "n_removed", "n_spans", "kept"]
-    left = docs.drop(*new).withColumns({"_text": text.cast("binary"), "_own": F.hash(text)})
+    left = docs.drop(*(c for c in new if c != text_column)).withColumn("_own", F.hash(text))
     joined = left.join(runs, left[f"`{id_column}`"].eqNullSafe(runs["_id"]) & (left["_own"] == runs["_key"]), "left").drop("_id", "_key", "_own")
     fields = [f for f in docs.schema.fields if f.name not in new]
-    names = [f.name for f in fields] + new
-    schema = StructType([*fields, *(StructField(c, LongType()) for c in new[:3]), joined.schema["_text"]])
-    schema = StructType([*schema.fields[:-1], StructField("kept", joined.schema["_text"].dataType)])
-    return joined.mapInArrow(_remove(window, by_word, names), schema)
+    schema = StructType([*fields, *(StructField(c, LongType()) for c in new[:3]), StructField("kept", BinaryType())])
+    return joined.mapInArrow(_remove(window, by_word, text_column, schema.names), schema)

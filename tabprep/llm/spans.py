@@ -21,7 +21,7 @@ LOWER[0x41:0x5B] += 32
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 
 
-def slices(column: pa.Array, max_bytes: int = 4 << 20):
+def slices(column: pa.Array, max_bytes: int = 1 << 18):
     """Yield ``(first_row, data, offsets)`` for runs of rows with about ``max_bytes`` of text.
 
     ``data`` are the UTF-8 bytes of the rows, ``offsets`` their ``rows + 1`` borders.  A

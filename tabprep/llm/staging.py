@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tabprep.session import new_run_dir
 
 
+#: Rows that Spark sends to a Python worker at once.  Texts are long: more would fill its memory.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to BATCH_ROWS rows, if they are larger."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 class Stages:
     """Tables that one run writes and reads again.
 
@@ -15,6 +26,7 @@ class Stages:
     """
 
     def __init__(self, spark: SparkSession, label: str):
+        small_batches(spark)
         self.spark, self.folder, self.paths, self.count = spark, new_run_dir(spark, label), {}, 0
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
