@@ -55,17 +55,17 @@ def quality_rules(docs: DataFrame, text_column: str = "text", min_words: int = 5
 
     total = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + F.length(x))
     bare = F.translate(text, " \t\n\x0b\f\r", "")
-    out = out.withColumns(
-        {
-            "n_words": n.cast("long"),
-            "word_chars": F.length(bare).cast("long"),
-            "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": covered.cast("long"),
-            "line_chars": total(F.col("_lines")),
-            "kept_chars": total(F.filter("_lines", passes)),
-        }
-    )
+    counts = {
+        "n_words": n.cast("long"),
+        "word_chars": F.length(bare).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_repeat_words": covered.cast("long"),
+        "line_chars": total(F.col("_lines")),
+        "kept_chars": total(F.filter("_lines", passes)),
+    }
+    # A generated row, so that filters on the verdict are not written out over the texts again.
+    out = out.select("*", F.inline_outer(F.array(F.struct(*(c.alias(name) for name, c in counts.items())))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     kept = ~failed & (100 * F.col("kept_chars") >= min_kept_percent * F.col("line_chars"))
     return out.withColumns({"base_failed": failed, "kept": kept}).drop("_words", "_lines", "_grams", "_repeated")
