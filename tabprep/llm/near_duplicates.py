@@ -97,11 +97,11 @@ def _shingle_rows(batches):
             yield pa.RecordBatch.from_arrays([batch.column("content").take(owner), pa.array(np.concatenate(grams))], ["content", "shingle"])
 
 
-def _buckets(nodes: DataFrame, used: int) -> DataFrame:
+def _buckets(nodes: DataFrame, used: int, *also: str) -> DataFrame:
     """A row for each set and each choice of ``used`` collections, with the number of sets in the bucket; buckets of one set are left out."""
     choices = F.array(*(F.array(*map(F.lit, c)) for c in combinations(range(COLLECTIONS), used)))
     key = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda i: F.col("groups")[i])))
-    keyed = nodes.select("content", "n_shingles", F.explode(key).alias("bucket"))
+    keyed = nodes.select("content", "n_shingles", *also, F.explode(key).alias("bucket"))
     return keyed.join(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket")
 
 
@@ -111,9 +111,8 @@ def _pairs_within(members: DataFrame) -> DataFrame:
     return a.join(b, "bucket").where("a < b").drop("bucket")
 
 
-def _pairs_with_leaders(crowded: DataFrame, company: DataFrame) -> DataFrame:
-    ranked = crowded.join(company, "content")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "content", "n_shingles")).alias("l")).select("bucket", F.col("l.content").alias("b"), F.col("l.n_shingles").alias("n_b"))
+def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
+    leaders = crowded.groupBy("bucket").agg(F.max(F.struct("company", "content", "n_shingles")).alias("l")).select("bucket", F.col("l.content").alias("b"), F.col("l.n_shingles").alias("n_b"))
     return crowded.select("bucket", F.col("content").alias("a"), F.col("n_shingles").alias("n_a")).join(leaders, "bucket").where("a != b").drop("bucket")
 
 
@@ -131,9 +130,9 @@ def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: S
     shingles = stages.keep(shingles, "shingles")
     common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
     company = stages.keep(shingles.join(common, "shingle").groupBy("content").agg(F.avg("documents").alias("company")), "company")
-    finer = stages.keep(_buckets(nodes.join(names, "content"), 3), "finer")
-    pairs = _pairs_within(members).unionByName(_pairs_with_leaders(crowded, company))
-    return pairs.unionByName(_pairs_within(finer)).unionByName(_pairs_with_leaders(finer.where(F.col("size") > SMALL_BUCKET), company))
+    finer = stages.keep(_buckets(nodes.join(company, "content"), 3, "company"), "finer")
+    pairs = _pairs_within(members).unionByName(_pairs_with_leaders(crowded.join(company, "content")))
+    return pairs.unionByName(_pairs_within(finer)).unionByName(_pairs_with_leaders(finer.where(F.col("size") > SMALL_BUCKET)))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, size: int = 5) -> DataFrame:
