@@ -115,10 +115,11 @@ def grouped_roc_auc(df: DataFrame, label: str, score: str, group: str | None = N
     s = df.where(F.col(score).isNotNull())
     pos = F.count_if(F.col(label) == 1).alias("pos")
     neg = F.count_if(F.col(label) != 1).alias("neg")
-    levels = [s.groupBy(F.lit(0).alias("__level"), F.lit(None).cast("int").alias("__g"), F.col(score).alias("__s")).agg(pos, neg)]
+    kind = df.schema[group].dataType if group else "int"
+    levels = [s.groupBy(F.lit(0).alias("__level"), F.lit(None).cast(kind).alias("__g"), F.col(score).alias("__s")).agg(pos, neg)]
     if group:
         levels.append(
-            s.groupBy(F.lit(1).alias("__level"), F.col(group).cast("int").alias("__g"), F.col(score).alias("__s")).agg(pos, neg)
+            s.groupBy(F.lit(1).alias("__level"), F.col(group).alias("__g"), F.col(score).alias("__s")).agg(pos, neg)
         )
     counts = levels[0] if len(levels) == 1 else levels[0].unionByName(levels[1])
     w = Window.partitionBy("__level", "__g").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)

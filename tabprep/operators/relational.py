@@ -65,20 +65,15 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return packed.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def full_join_small_dimension(
-    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, max_dim_rows: int = 1_000_000
-) -> DataFrame:
-    """Full outer join of a large table with a small dimension, without shuffling the
-    large table by a key that may have few, heavily loaded values.
-
-    When the dimension has at most ``max_dim_rows`` rows (counted first), it is the
-    broadcast side of a left join, and the dimension rows no fact matched are added from
-    an anti join against the facts' distinct keys (a small, map-side reduced set).  A
-    larger dimension falls back to Spark's shuffled full outer join.  NULL keys never match.
+def full_join_small_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+    """Full outer join of a large table with a dimension that is usually small.
+
+    A left join keeps all facts, and an anti join against their distinct keys adds the
+    dimension rows that no fact matched.  Unlike a shuffled full outer join, both can be
+    broadcast by the planner where the dimension's size allows, and split where a key is
+    hot.  NULL keys never match.
     """
-    if dim.count() > max_dim_rows:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], "full")
-    matched = facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], "left")
+    matched = facts.join(dim, facts[fact_key] == dim[dim_key], "left")
     keys = facts.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias("__key")).distinct()
     unmatched = dim.join(keys, dim[dim_key] == keys["__key"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
@@ -110,12 +105,11 @@ def code_by_rank(df: DataFrame, column: str, order: str = "frequency", code_col:
 def apply_codes(df: DataFrame, column: str, vocab: DataFrame, code_col: str, null_code: Column | float | None) -> DataFrame:
     """Attach the code of ``column`` from ``vocab``; NULL or unseen values get ``null_code``.
 
-    Rows with a NULL value skip the join (in a shuffled join they would all hash to one
-    task).  The join strategy is left to the planner: AQE broadcasts the vocabulary when
-    its measured size is small and shuffles both sides otherwise.
+    One left join: a NULL never matches, and the planner broadcasts the vocabulary where its
+    size allows and splits hot values otherwise.
     """
-    nc = F.lit(None).cast("double") if null_code is None else (null_code if isinstance(null_code, Column) else F.lit(float(null_code)))
-    present = df.where(F.col(column).isNotNull()).join(vocab, on=column, how="left")
-    missing = df.where(F.col(column).isNull()).withColumn(code_col, F.lit(None).cast("double"))
-    out = present.unionByName(missing.select(*present.columns))
-    return out.withColumn(code_col, F.coalesce(F.col(code_col), nc)) if null_code is not None else out
+    out = df.join(vocab, on=column, how="left").select(*df.columns, code_col)
+    if null_code is None:
+        return out
+    code = null_code if isinstance(null_code, Column) else F.lit(float(null_code))
+    return out.withColumn(code_col, F.coalesce(F.col(code_col), code))

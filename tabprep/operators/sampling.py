@@ -18,12 +18,12 @@ from tabprep.operators.relational import dense_row_ids
 _BUCKETS = 4096
 
 
-def _map_literal(mapping: dict) -> Column:
-    """A map literal from a small dictionary (one entry per class or group)."""
+def _map_literal(mapping: dict, key_type) -> Column:
+    """A map literal from a small dictionary (one entry per class or group of type ``key_type``)."""
     items = []
     for k, v in mapping.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items) if items else F.create_map().cast("map<int,bigint>")
+        items += [F.lit(k).cast(key_type), F.lit(v)]
+    return F.create_map(*items) if items else F.lit(None)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -38,22 +38,13 @@ def random_part(df: DataFrame, keys: list, test_fraction: float, seed: int, part
     return df.withColumn(part_col, F.when(u < F.lit(test_fraction), "test").otherwise("train"))
 
 
-_TOP_N_LIMIT = 10_000
-
-
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) row occurrences, uniformly, the same on any partitioning.
 
-    Rows are ranked by a hash of their content and seed.  For small n, ``orderBy().limit()``
-    plans as a top-n in which every task keeps at most n rows; a larger n uses the
-    bucketed exact selection so that no task gathers n rows from every partition.
+    Rows are ranked by a hash of their content and seed; Spark plans the ordered limit as a
+    top-n in which every task keeps at most n rows.
     """
-    cols = df.columns
-    u = uniform01(cols, seed)
-    if n <= _TOP_N_LIMIT:
-        return df.withColumn("__u", u).orderBy("__u", *cols).limit(n).drop("__u")
-    marked = choose_smallest(df, u, cols, {0: n}, None)
-    return marked.where(F.col("__chosen")).drop("__chosen")
+    return df.withColumn("__u", uniform01(df.columns, seed)).orderBy("__u", *df.columns).limit(n).drop("__u")
 
 
 def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: str | None) -> DataFrame:
@@ -88,13 +79,14 @@ def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: s
     if not cut:
         return df.withColumn("__chosen", F.lit(False))
 
+    kind = staged.schema["__g"].dataType
+
     def per_group(values: dict, default):
         # One literal entry per group; a NULL group is looked up separately.
         known = {g: v for g, v in values.items() if g is not None}
-        lookup = _map_literal(known)[F.col("__g")] if known else F.lit(None)
+        lookup = _map_literal(known, kind)[F.col("__g")] if known else F.lit(None)
         return F.when(F.col("__g").isNull(), F.lit(values.get(None, default))).otherwise(lookup)
 
-    staged = staged.withColumn("__g", F.col("__g").cast("long"))
     staged = staged.withColumn("__cb", per_group({g: b for g, (b, _) in cut.items()}, _BUCKETS)).withColumn(
         "__ck", per_group({g: k for g, (_, k) in cut.items()}, 0)
     )
@@ -106,7 +98,7 @@ def choose_smallest(df: DataFrame, u: Column, ties: list, quotas: dict, group: s
     ranked = dense_row_ids(inside, [F.col("__g"), F.col("__u")] + [F.col(c) if isinstance(c, str) else c for c in ties], "__r")
     firsts = {r["__g"]: r["__r0"] for r in ranked.groupBy("__g").agg(F.min("__r").alias("__r0")).collect()}
     known = {g: r for g, r in firsts.items() if g is not None}
-    start = F.coalesce(_map_literal(known)[F.col("__g")], F.lit(firsts.get(None, 0))) if known else F.lit(firsts.get(None, 0))
+    start = F.coalesce(_map_literal(known, kind)[F.col("__g")], F.lit(firsts.get(None, 0))) if known else F.lit(firsts.get(None, 0))
     inside = ranked.withColumn("__chosen", (F.col("__r") - start) < F.col("__ck")).drop("__r")
     return outside.select(*cols).unionByName(inside.select(*cols))
 
@@ -156,5 +148,5 @@ def stratified_folds(df: DataFrame, label: str, keys: list, k: int, seed: int, f
     for value, n in counts:
         starts[value] = acc
         acc += n
-    start = F.coalesce(_map_literal({v: s for v, s in starts.items() if v is not None})[F.col(label)], F.lit(starts.get(None, 0)))
+    start = F.coalesce(_map_literal({v: s for v, s in starts.items() if v is not None}, df.schema[label].dataType)[F.col(label)], F.lit(starts.get(None, 0)))
     return ranked.withColumn(fold_col, F.pmod(F.col("__r") - start, F.lit(k)).cast("int")).drop("__u", "__r")

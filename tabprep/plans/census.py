@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import features, relational, stats
 from tabprep.session import load_table, new_run_dir
+from tabprep.sources import files
 from tabprep.sources.lines import CENSUS_FIELDS, CENSUS_INTEGER_FIELDS, census_fields, census_truncate_floats
 
 FIELD_NAMES = [n for n, _ in CENSUS_FIELDS]
@@ -106,8 +107,7 @@ def typed_etl(spark, data_dir, out_dir: str | None = None):
     joined = relational.full_join_small_dimension(wide, rates, "marital_status", "marital_status_statistics").select(
         *FIELD_NAMES, *PRODUCT_NAMES, "marital_status_statistics", "male", "female"
     )
-    joined.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/joined")
-    return spark.read.option("header", True).schema(joined.schema).csv(f"{out_dir}/joined")
+    return files.write_csv_and_read_back(joined, f"{out_dir}/joined", schema=joined.schema)
 
 
 TYPED_ETL_SQL = f"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions import clip_lower, hhmm_to_hours, recode, safe_divide
+from tabprep.functions.random import uniform01
 from tabprep.functions.text import WEEKDAY_NAMES
 from tabprep.operators import relational, sampling, stats
 from tabprep.session import load_table, new_run_dir
@@ -375,19 +376,16 @@ def smoothed_trend(spark, data_dir, step: float = 0.25, bandwidth: float = 2.0):
     return sums.select(F.col("gx").alias("dep_hour"), trend.alias("trend"), F.col("s0").alias("weight"), F.col("rows").cast("long"))
 
 
-def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
-    """Sample up to ``per_month`` records of each month, derive delay features, and
-    summarise in long form (section, key, metric, value): per carrier, per month and per
-    route legs, mean clipped delays, late share and mean speed, the skewness of the raw
-    departure delay per carrier, and the sample's missing shares per column."""
+def delay_report(spark, data_dir, share: float = 0.5, seed: int = 1):
+    """Sample ``share`` of the records, profile them, derive delay features, and summarise
+    in long form (section, key, metric, value): per carrier, per month and per route legs,
+    mean clipped delays, late share and mean speed, the skewness of the raw departure delay
+    per carrier, and the sample's profile per column (count, mean, deviation, quartiles,
+    extremes, missing share and distinct values).  The share is the same for every month and
+    at every size; exact copies of a record are drawn together."""
     df = legs(spark, data_dir)
-    counts = {r["Month"]: r["n"] for r in df.groupBy("Month").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = {m: min(per_month, n) for m, n in counts.items()}
-    from tabprep.functions.random import uniform01
-
-    marked = sampling.choose_smallest(df, uniform01(df.columns, seed), df.columns, quotas, "Month")
-    chosen = marked.where("__chosen").drop("__chosen").withColumn("raw_dep_delay", F.col("DepDelay"))
-    sample = with_derived_features(chosen).persist()
+    drawn = df.where(uniform01(df.columns, seed) < share)
+    sample = with_derived_features(drawn.withColumn("raw_dep_delay", F.col("DepDelay")))
 
     def summary(section, keys):
         key = F.concat_ws("-", *[F.col(k).cast("string") for k in keys])
@@ -409,12 +407,15 @@ def delay_report(spark, data_dir, per_month: int = 100000, seed: int = 1):
         F.lit("carrier").alias("section"), F.col("Reporting_Airline").alias("key"),
         F.lit("dep_delay_skew").alias("metric"), F.col("raw_dep_delay_skew").alias("value"),
     )
-    missing = stats.missing_ratio(sample, [c for c in df.columns]).select(
-        F.lit("sample_missing").alias("section"), F.col("column").alias("key"), F.lit("missing_ratio").alias("metric"),
-        F.col("missing_ratio").alias("value"),
+    profile = stats.profile(drawn)
+    values = [c for c, t in profile.dtypes if c != "column" and t != "string"]
+    profile = profile.select(
+        F.lit("profile").alias("section"),
+        F.col("column").alias("key"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in values])),
     )
     return relational.union_all_by_name(
-        [summary("carrier", ["Reporting_Airline"]), summary("month", ["Month"]), summary("route", ["Origin", "Dest"]), skew, missing]
+        [summary("carrier", ["Reporting_Airline"]), summary("month", ["Month"]), summary("route", ["Origin", "Dest"]), skew, profile]
     )
 
 

@@ -7,7 +7,7 @@ The raw table has one row per exam (``exam_id``), 56 clinical columns and the 0/
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions import positive_decimal, standard_normal
@@ -340,13 +340,16 @@ def cv_folds(spark, data_dir, seed: int = 42):
 def feature_perturbation(spark, data_dir, sd: float = 1.2, seed: int = 7, trial: int = 1):
     """Long form (exam_id, column, original, perturbed) with N(0, sd^2) noise added."""
     cols = ["trestbps", "chol", "thalach", "oldpeak"]
-    df = exams(spark, data_dir).withColumn("__occ", F.monotonically_increasing_id())
+    df = exams(spark, data_dir)
+    content = F.xxhash64(*df.columns)  # with a number for each exact copy, so that noise depends on no file layout
+    df = df.withColumn("__row", content).withColumn("__occ", F.row_number().over(Window.partitionBy("__row").orderBy("__row")))
     long = df.select(
         "exam_id",
+        "__row",
         "__occ",
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("original")) for c in cols])),
     )
-    noise = F.lit(sd) * standard_normal(["exam_id", "__occ", "column"], seed, trial)
+    noise = F.lit(sd) * standard_normal(["__row", "__occ", "column"], seed, trial)
     return long.select("exam_id", "column", "original", (F.col("original") + noise).alias("perturbed"))
 
 
@@ -417,19 +420,19 @@ class _PageRates:
 
 
 def _integer_age(df: DataFrame) -> DataFrame:
-    return with_numeric_age(df).withColumn("k", F.floor("age").cast("int"))
+    return with_numeric_age(df).withColumn("k", F.expr("try_cast(floor(age) AS INT)"))
 
 
 def add_smoking_sources(spark, data_dir, df: DataFrame, page_a=None, page_b=None) -> DataFrame:
     """Add smoke_source1 (observed smoke, else page A's rate for the integer age) and
     smoke_source2 (observed smoke, else page B's rate, times men / women when sex is 1).
 
-    ``df`` needs a numeric ``age``, ``sex`` and ``smoke``; the rate tables have one row
-    per age, so the joins keep every input row exactly once.
+    ``df`` needs a numeric ``age``, ``sex`` and ``smoke``; the rate tables are those of one page, with one
+    row per age: they are broadcast, and the joins keep every input row exactly once.
     """
     source = _PageRates(spark, data_dir)
     rate_a, rate_b, ratio = source.rates(*source.choose(page_a, page_b))
-    out = df.withColumn("k", F.floor("age").cast("int")).join(rate_a, "k", "left").join(rate_b, "k", "left")
+    out = df.withColumn("k", F.expr("try_cast(floor(age) AS INT)")).join(F.broadcast(rate_a), "k", "left").join(F.broadcast(rate_b), "k", "left")
     ratio_col = F.lit(ratio).cast("double")
     source2 = F.when(F.col("sex") == 0, F.col("rate_b")).when(F.col("sex") == 1, F.col("rate_b") * ratio_col)
     return out.withColumns(

@@ -10,15 +10,11 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType
 
 
 def _ddl_columns(types: str) -> list[tuple[str, str]]:
-    out = []
-    for part in types.split(","):
-        name, typ = part.strip().split(None, 1)
-        out.append((name, typ.strip()))
-    return out
+    return [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(types)]
 
 
 def append_with_types(df: DataFrame, table: str, types: str) -> DataFrame:
@@ -28,7 +24,7 @@ def append_with_types(df: DataFrame, table: str, types: str) -> DataFrame:
     spark = df.sparkSession
     cols = _ddl_columns(types)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(f'`{n}` {t}' for n, t in cols)}) USING parquet")
-    typed = df.select(*[F.col(n).cast(_parse_datatype_string(t)).alias(n) for n, t in cols])
+    typed = df.select(*[F.col(n).cast(t).alias(n) for n, t in cols])
     typed.write.insertInto(table)
     return spark.table(table)
 

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv_and_read_back(df: DataFrame, path: str, header: bool = True) -> DataFrame:
-    """Write ``df`` as CSV files with a header row and return the files read back with
-    every column as text (NULL written as an empty field reads back as NULL)."""
-    df.write.mode("errorifexists").option("header", header).csv(path)
-    schema = ", ".join(f"`{c}` string" for c in df.columns)
-    return df.sparkSession.read.option("header", header).schema(schema).csv(path)
+#: CSV options under which padding, empty text, quotes, backslashes and line breaks come back
+#: unchanged; NULL is written as a control character, since an empty field is an empty text.
+FAITHFUL_CSV = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\u0001",
+}
+
+
+def write_csv_and_read_back(df: DataFrame, path: str, header: bool = True, schema=None) -> DataFrame:
+    """Write ``df`` as CSV files with a header row and return the files read back with the
+    types of ``schema`` (by default every column as text); all values come back unchanged."""
+    df.write.mode("errorifexists").options(header=header, **FAITHFUL_CSV).csv(path)
+    schema = schema or ", ".join(f"`{c}` string" for c in df.columns)
+    return df.sparkSession.read.options(header=header, multiLine=True, **FAITHFUL_CSV).schema(schema).csv(path)
 
 
 def write_parquet_and_read_back(df: DataFrame, path: str) -> DataFrame:

@@ -43,13 +43,18 @@ def census_fields(lines: DataFrame, value: str = "value", keep_empty: bool = Fal
     typed = {}
     for i, (name, typ) in enumerate(CENSUS_FIELDS):
         raw = F.trim(F.try_element_at(parts, F.lit(i + 1)))
-        typed[name] = raw if typ == "string" else raw.try_cast(typ)
+        typed[name] = raw if typ == "string" else _number(raw, typ)
     out = lines.withColumn("__empty", F.trim(F.col(value)) == "")
     if not keep_empty:
         out = out.where(~F.col("__empty"))
     return out.withColumn("__fields", F.size(parts)).withColumns(typed)
 
 
+def _number(text: Column, kind: str) -> Column:
+    """``text`` as a number; a cast alone would also take Java's type suffixes, as in '13d'."""
+    return F.when(~text.rlike(r"[dDfF]\s*$"), text.try_cast(kind))
+
+
 def census_truncate_floats(df: DataFrame) -> DataFrame:
     """Declared float fields become int by truncation toward zero (NaN and infinities: NULL)."""
     return df.withColumns(
@@ -66,7 +71,7 @@ def _typed_car_fields(model: Column, year: Column, price: Column, fuel: Column)
     return {
         "car_model": _blank_to_null(model),
         "year_of_manufacture": strict_int_text(_blank_to_null(year)),
-        "price": nan_to_null(_blank_to_null(price).try_cast("double")),
+        "price": nan_to_null(_number(_blank_to_null(price), "double")),
         "fuel": _blank_to_null(fuel),
     }
 

@@ -50,3 +50,11 @@ def test_census_files_and_sinks(spark, sf001, tmp_path):
     assert sum(r.rows for r in sizes) == complete_lines.count()
     lines_back = files.read_text_lines(spark, os.path.join(folder, "census.data"))
     assert lines_back.count() == census.count()
+
+
+def test_csv_round_trip_keeps_every_text(spark, tmp_path):
+    # Made-up values: padding, empty text, quotes, backslashes, line breaks and NULL.
+    texts = [" padded ", "", None, 'say "hi"', '"', "back\\slash\\", "two\nlines", "a,b", "\\N", "tab\t"]
+    df = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "k string, v string")
+    back = files.write_csv_and_read_back(df, str(tmp_path / "faithful"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

@@ -304,10 +304,9 @@ def test_full_join_small_dimension_matches_full_outer(spark):
     dim = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0), (None, 4.0)], "dk string, v double")
     expected = facts.join(dim, facts["k"] == dim["dk"], "full")
     cols = ["id", "k", "dk", "v"]
-    for limit in (1_000_000, 2):  # broadcast path, then the plain full-join fallback
-        got = relational.full_join_small_dimension(facts, dim, "k", "dk", max_dim_rows=limit).select(cols)
-        assert got.exceptAll(expected.select(cols)).count() == 0
-        assert expected.select(cols).exceptAll(got).count() == 0
+    got = relational.full_join_small_dimension(facts, dim, "k", "dk").select(cols)
+    assert got.exceptAll(expected.select(cols)).count() == 0
+    assert expected.select(cols).exceptAll(got).count() == 0
 
 
 def test_empty_columns(spark):
@@ -331,3 +330,21 @@ def test_grouped_quantiles_approx_rank_error(spark):
         assert r.value in vals
         assert sum(v < r.value for v in vals) <= (r.p + 0.01) * n
         assert sum(v <= r.value for v in vals) >= (r.p - 0.01) * n
+
+
+def test_text_labels_and_groups(spark):
+    from tabprep.operators import evaluation, sampling
+
+    df = spark.createDataFrame([(k, "ab"[k % 2], k % 3 == 0, float(k)) for k in range(40)], "k long, label string, y boolean, s double").withColumn("y", F.col("y").cast("int"))
+    parts = sampling.stratified_split(df, "label", ["k"], 0.25, 3).groupBy("label", "part").count().collect()
+    assert {(r.label, r.part): r["count"] for r in parts} == {(c, p): n for c in "ab" for p, n in (("test", 5), ("train", 15))}
+    assert {r["label"] for r in evaluation.grouped_roc_auc(df, "y", "s", "label").collect()} == {None, "a", "b"}
+
+
+def test_typed_append_with_decimal(spark):
+    from tabprep.session import fresh_database
+    from tabprep.sources import catalog
+
+    df = spark.createDataFrame([("1.25", "x")], "a string, b string")
+    stored = catalog.append_with_types(df, f"{fresh_database(spark, 'decimals')}.t", "a decimal(10,2), b string")
+    assert str(stored.first()["a"]) == "1.25"
