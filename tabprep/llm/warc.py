@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -77,6 +78,8 @@ def _parse(batches):
     for batch in batches:
         for cell in batch.column("content"):
             data, at, rows = cell.as_buffer().to_pybytes(), 0, []
+            if data.startswith(b"\x1f\x8b"):
+                data = gzip.decompress(data)
             while at < len(data):
                 end = data.index(b"\r\n\r\n", at)
                 lines = data[at:end].decode().split("\r\n")
@@ -133,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     text = lambda c: F.col(c).cast("string")
     rows = marked.select(F.coalesce(text("id"), F.lit("")).alias("page"), "url", "payload", "digest", text("newest").alias("original"))
     rows = rows.mapInArrow(_records(segment_bytes), "record binary")
-    rows.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(folder)
+    rows.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
