@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from tabprep.llm import spans as S
 from tabprep.llm.components import components
@@ -116,13 +117,14 @@ def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
     return crowded.select("bucket", F.col("content").alias("a"), F.col("n_shingles").alias("n_a")).join(leaders, "bucket").where("a != b").drop("bucket")
 
 
-def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: Stages) -> DataFrame:
-    """Pairs of sets that share a bucket in some table.
+def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
+    """Pairs of sets that share a bucket in some table, and the shingles of the sets in crowded buckets.
 
     In a bucket of up to SMALL_BUCKET sets, every pair is a candidate.  In a crowded one, each
     set is compared with the bucket's most typical set, the one whose shingles are the most
     common among crowded sets: the original of a family of variants.  Crowded sets are also
-    dealt into finer buckets, keyed by three collections, for links between variants.
+    dealt into finer buckets, keyed by three collections, for links between variants.  What
+    these pairs leave apart is for ``_pairs_across`` to settle.
     """
     crowded = members.where(F.col("size") > SMALL_BUCKET)
     names = stages.keep(crowded.select("content").distinct(), "crowded")
@@ -132,7 +134,49 @@ def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: S
     company = stages.keep(shingles.join(common, "shingle").groupBy("content").agg(F.avg("documents").alias("company")), "company")
     finer = stages.keep(_buckets(nodes.join(company, "content"), 3, "company"), "finer")
     pairs = _pairs_within(members).unionByName(_pairs_with_leaders(crowded.join(company, "content")))
-    return pairs.unionByName(_pairs_within(finer)).unionByName(_pairs_with_leaders(finer.where(F.col("size") > SMALL_BUCKET)))
+    return pairs.unionByName(_pairs_within(finer)).unionByName(_pairs_with_leaders(finer.where(F.col("size") > SMALL_BUCKET))), shingles
+
+
+def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, stages: Stages) -> DataFrame:
+    """Pairs of crowded sets in different groups, with every pair that is similar enough.
+
+    Sets of different groups have only *mixed* shingles in common, those of several groups, so
+    a set with too few of them is settled.  In one order for all sets, rare shingles first, the
+    first shingle that two similar sets share stands so early in both that enough others can
+    follow it.  Only such early shingles are joined, and of each shingle's largest group only
+    with the sets of other groups: a group that holds together adds no pairs.
+    """
+    owned = shingles.join(roots.withColumnRenamed("node", "content"), "content", "left").select("content", "shingle", F.coalesce("root", "content").alias("group"))
+    mixed = owned.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    mixed = stages.keep(owned.join(mixed.select("shingle", "documents"), "shingle"), "mixed")
+    enough = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("n_mixed")).join(nodes.select("content", "n_shingles"), "content").where(f"100 * n_mixed >= {percent} * n_shingles")
+    place = F.row_number().over(Window.partitionBy("content").orderBy("documents", "shingle"))
+    early = mixed.join(enough, "content").withColumn("place", place).where(f"100 * (n_mixed - place + 1) >= {percent} * n_shingles")
+    early = stages.keep(early.select("shingle", "content", "n_shingles", "group"), "early")
+    groups = early.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("l"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("l.group").alias("largest"))
+    a, b = (early.select("shingle", F.col("content").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}")) for x in "ab")
+    return a.join(largest, "shingle").where("group_a != largest").join(b, "shingle").where("group_a != group_b").select("a", "n_a", "b", "n_b")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough."""
+    pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    pairs = stages.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    compared = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("set_b")), "b")
+    return compared.mapInArrow(_similar(percent), "a long, b long")
+
+
+def _groups(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
+    """``node, root`` for each set that is linked to another."""
+    pairs, shingles = _candidates(nodes, members, sets, stages)
+    roots = stages.keep(components(_links(pairs, sets, percent, stages), stages), "roots")
+    more = _links(_pairs_across(shingles, roots, nodes, percent, stages), sets, percent, stages)
+    for end in "ab":  # links between groups, named by their roots
+        more = more.join(roots.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = stages.keep(components(more, stages), "joined-roots").select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    known = roots.unionByName(joined.select(F.col("root").alias("node"), "root")).distinct()
+    return known.join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, size: int = 5) -> DataFrame:
@@ -143,7 +187,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     and ``kept`` tells whether it is the document's own.  Equal sets count as one node, so
     copies add no pairs.  Candidates come from 66 hash tables whose keys combine two of twelve
     collections of two minhashes: 24 minhashes do the work of 264.  A pair at 85 % shares a
-    table with probability 0.99999.  Links are confirmed on the full sets.
+    table with probability 0.99999.  Where buckets are crowded, the sets that stay in different
+    groups are joined on their rare shingles, which misses none.  Links are confirmed on the
+    full sets.
 
     Documents without words (null, empty, white space only) have no shingles and stay alone.
     Repeated rows are copies: all carry the same identifier and are kept.  Columns named as
@@ -162,11 +208,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     wanted = members.select("content").distinct().join(nodes, "content").select("content", "head.id", "head.text_key").withColumnsRenamed({"id": "_id", "text_key": "_key"})
     texts = keyed.join(wanted, keyed["id"].eqNullSafe(wanted["_id"]) & (keyed["text_key"] == wanted["_key"])).select("content", "text")
     sets = stages.keep(texts.mapInArrow(_full_sets(size), "content long, shingles binary").dropDuplicates(["content"]), "sets")
-    pairs = _candidates(nodes, members, sets, stages).where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    pairs = stages.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    compared = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("set_b")), "b")
-    links = compared.mapInArrow(_similar(percent), "a long, b long")
-    roots = components(links, stages)
+    roots = _groups(nodes, members, sets, percent, stages)
     found = nodes.join(roots.withColumnRenamed("node", "content"), "content").select("content", "root", "head.id")
     found = stages.keep(found, "found")
     found = found.join(found.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("content", "component_id")

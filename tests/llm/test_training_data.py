@@ -93,6 +93,36 @@ def test_near_duplicates(docs):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_crowded_buckets(spark, monkeypatch):
+    """Chains of variants, each similar to its neighbours only, and a family just below the limit."""
+    from tabprep.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
+    rng = random.Random(11)
+    texts = []
+    for step, length in ((1, 25), (3, 25), (0, 25)):
+        words = [f"w{rng.randint(0, 10**6)}" for _ in range(120)]
+        for k in range(length):
+            if step:
+                words = words[step:] + [f"x{rng.randint(0, 10**6)}" for _ in range(step)]
+                texts.append(" ".join(words))
+            else:  # two own words each: about 0.85 between any two
+                own = list(words)
+                for at in rng.sample(range(0, 120, 7), 1 + k % 2):
+                    own[at] = f"y{k}"
+                texts.append(" ".join(own))
+    rng.shuffle(texts)
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for a in range(len(sets)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     expected = []
     for i, t in made_up_texts():
