@@ -152,11 +152,12 @@ def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, perce
     enough = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("n_mixed")).join(nodes.select("content", "n_shingles"), "content").where(f"100 * n_mixed >= {percent} * n_shingles")
     place = F.row_number().over(Window.partitionBy("content").orderBy("documents", "shingle"))
     early = mixed.join(enough, "content").withColumn("place", place).where(f"100 * (n_mixed - place + 1) >= {percent} * n_shingles")
-    early = stages.keep(early.select("shingle", "content", "n_shingles", "group"), "early")
+    early = stages.keep(early.select("shingle", "content", "n_shingles", "group", (F.col("n_mixed") - F.col("place") + 1).alias("left")), "early")
     groups = early.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
     largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("l"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("l.group").alias("largest"))
-    a, b = (early.select("shingle", F.col("content").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}")) for x in "ab")
-    return a.join(largest, "shingle").where("group_a != largest").join(b, "shingle").where("group_a != group_b").select("a", "n_a", "b", "n_b")
+    a, b = (early.select("shingle", F.col("content").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"), F.col("left").alias(f"left_{x}")) for x in "ab")
+    enough_left = f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)"  # as many as similar sets of these sizes share
+    return a.join(largest, "shingle").where("group_a != largest").join(b, "shingle").where("group_a != group_b").where(enough_left).select("a", "n_a", "b", "n_b")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
