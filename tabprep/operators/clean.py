@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.operators.stats import percentile_disc, value_modes
+from tabprep.operators.stats import quantiles, value_modes
 
 
 def _one_row(df: DataFrame, aggs: dict[str, Column]) -> dict:
@@ -22,12 +22,16 @@ def _one_row(df: DataFrame, aggs: dict[str, Column]) -> dict:
 
 def fit_medians(df: DataFrame, cols: list[str]) -> dict:
     """Interpolated median of each column's non-null values (1, 2, 3, 10 gives 2.5)."""
-    return _one_row(df, {c: F.percentile(F.col(c).cast("double"), F.lit(0.5)) for c in cols})
+    return _medians(df, cols, "interpolated")
 
 
 def fit_discrete_medians(df: DataFrame, cols: list[str]) -> dict:
     """Smallest observed value whose cumulative share reaches one half (1, 2, 3, 10 gives 2)."""
-    return _one_row(df, {c: percentile_disc(c, 0.5) for c in cols})
+    return _medians(df, cols, "discrete")
+
+
+def _medians(df: DataFrame, cols: list[str], kind: str) -> dict:
+    return {r["column"]: r[kind] for r in quantiles(df, cols, (0.5,)).collect()}  # one row for each column
 
 
 def fit_means(df: DataFrame, cols: list[str]) -> dict:
@@ -120,20 +124,19 @@ def sanitize_flags(df: DataFrame, cols: list[str], fill_missing: bool = False) -
 def zscore_replace(df: DataFrame, cols: list[str], threshold: float = 3.0) -> DataFrame:
     """Values with |x - mean| / population sd above ``threshold`` become the column median.
 
-    Mean, deviation and median all come from the input in one aggregate; a constant
-    column is untouched; outputs are doubles.
+    Mean, deviation and median all come from the input; a constant column is untouched;
+    outputs are doubles.
     """
     aggs = {}
     for c in cols:
         x = F.col(c).cast("double")
         aggs[f"{c}__mean"] = F.avg(x)
         aggs[f"{c}__sd"] = F.stddev_pop(x)
-        aggs[f"{c}__med"] = F.percentile(x, F.lit(0.5))
-    s = _one_row(df, aggs)
+    s, medians = _one_row(df, aggs), fit_medians(df, cols)
     exprs = {}
     for c in cols:
         x = F.col(c).cast("double")
-        mean, sd, med = s[f"{c}__mean"], s[f"{c}__sd"], s[f"{c}__med"]
+        mean, sd, med = s[f"{c}__mean"], s[f"{c}__sd"], medians[c]
         if sd is None or sd == 0:
             exprs[c] = x
         else:

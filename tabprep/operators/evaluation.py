@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tabprep.operators.stats import running_totals
+
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, or 0 when the denominator is 0."""
@@ -116,14 +118,13 @@ def grouped_roc_auc(df: DataFrame, label: str, score: str, group: str | None = N
     pos = F.count_if(F.col(label) == 1).alias("pos")
     neg = F.count_if(F.col(label) != 1).alias("neg")
     kind = df.schema[group].dataType if group else "int"
-    levels = [s.groupBy(F.lit(0).alias("__level"), F.lit(None).cast(kind).alias("__g"), F.col(score).alias("__s")).agg(pos, neg)]
+    levels = [s.groupBy(F.lit(0).alias("__level"), F.lit(None).cast(kind).alias("__g"), F.col(score).cast("double").alias("__s")).agg(pos, neg)]
     if group:
         levels.append(
-            s.groupBy(F.lit(1).alias("__level"), F.col(group).alias("__g"), F.col(score).alias("__s")).agg(pos, neg)
+            s.groupBy(F.lit(1).alias("__level"), F.col(group).alias("__g"), F.col(score).cast("double").alias("__s")).agg(pos, neg)
         )
     counts = levels[0] if len(levels) == 1 else levels[0].unionByName(levels[1])
-    w = Window.partitionBy("__level", "__g").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    scored = counts.withColumn("__below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    scored = running_totals(counts, ["__level", "__g"], "__s", "neg").withColumn("__below", F.col("cum") - F.col("neg"))
     agg = scored.groupBy("__level", "__g").agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),

@@ -1,10 +1,9 @@
-"""Column statistics computed as single distributed aggregates.
+"""Column statistics computed as distributed aggregates.
 
-Exact quantiles and modes use Spark's ``percentile``, ``percentile_disc`` and ``mode``,
-whose buffers hold one count per distinct value, so memory follows a column's
-cardinality, not its row count; partial aggregation happens before the shuffle.
-Approximate variants (``percentile_approx``, ``approx_count_distinct``) are offered for
-high-cardinality columns.
+Exact quantiles, modes and distinct counts start from a table of value counts, which is
+combined before the shuffle; no task has to hold or order all values of a column.
+Approximate variants (``percentile_approx``, ``approx_count_distinct``) cost less where an
+estimate will do.
 """
 
 from __future__ import annotations
@@ -28,11 +27,6 @@ def columns_of_type(df: DataFrame, types, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, types) and f.name not in exclude]
 
 
-def percentile_disc(name: str, p: float) -> Column:
-    """Smallest value of column ``name`` whose cumulative share of non-null values reaches p."""
-    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY `{name}`)")
-
-
 def is_missing(df: DataFrame, name: str) -> Column:
     """NULL, or NaN in a floating-point column (``isnan`` on text would raise)."""
     c = F.col(name)
@@ -77,18 +71,48 @@ def _split_by_exactness(df: DataFrame, cols: list[str]) -> tuple[list[str], list
     return exact, [c for c in cols if c not in exact]
 
 
+def _value_range(value: Column) -> Column:
+    """A number that never falls as ``value`` (double) rises: 1024 ranges for each power of two."""
+    size = F.least(F.floor((F.log2(F.abs(value)) + 1100) * 1024), F.lit(2**40))
+    return F.when(F.isnan(value), F.lit(2**40 + 1)).when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0))
+
+
+def running_totals(counts: DataFrame, keys: list[str], value: str, n: str) -> DataFrame:
+    """Add ``cum``, the sum of ``n`` up to and including each ``value`` (double), and ``tot``, that of all.
+
+    Every group of ``keys`` is divided into narrow ranges of values.  Only the ranges' sums
+    are added up group by group; the rows are ordered within their range, so the distinct
+    values of one column are spread over many tasks.
+    """
+    ranged = counts.withColumn("__range", _value_range(F.col(value)))
+    sums = ranged.groupBy(*keys, "__range").agg(F.sum(n).alias("__sum"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("__sum").over(group.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0))
+    starts = sums.select(
+        *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
+        F.col("__range").alias("__at"),
+        (upto - F.col("__sum")).alias("__before"),
+        F.sum("__sum").over(group).alias("tot"),
+    )
+    same = F.col("__range") == F.col("__at")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__key{i}"))
+    inside = Window.partitionBy(*keys, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(starts, same).withColumn("cum", F.col("__before") + F.sum(n).over(inside))
+    return out.select(*counts.columns, "cum", "tot")
+
+
 def quantiles_from_counts(counts: DataFrame, probs, keys: tuple = ("column",)) -> DataFrame:
     """Exact quantiles from a (column, value, n) table of numeric values.
 
     interpolated: position h = 1 + p(n - 1) between the order statistics at floor(h) and
-    ceil(h); discrete: the smallest value whose cumulative share reaches p.  A running
-    count over each column's distinct values (a sort that spills, not an in-memory map)
-    locates the order statistics.  Returns (column, distinct_count, q{i}, d{i}) for each
-    probability, where distinct_count is the number of distinct values.
+    ceil(h); discrete: the smallest value whose cumulative share reaches p.  Running
+    totals over the distinct values locate the order statistics.  Returns (column,
+    distinct_count, q{i}, d{i}) for each probability, where distinct_count is the number
+    of distinct values.
     """
     keys = list(keys)
-    ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("n").over(ordered)).withColumn("tot", F.sum("n").over(Window.partitionBy(*keys)))
+    cum = running_totals(counts, keys, "value", "n")
     aggs = []
     for i, p in enumerate(probs):
         h = F.lit(1.0) + F.lit(float(p)) * (F.col("tot") - 1)
@@ -158,9 +182,9 @@ def summary_from_counts(counts: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame
     cheap; the deviation is a two-pass sum of n (v - mean)^2 for accuracy.  Returns
     (column, count, mean, std, min, max, distinct_count, q{i}...).
     """
-    per_column = Window.partitionBy("column")
     n = F.col("n").cast("double")
-    centred = counts.withColumn("__mean", F.sum(n * F.col("value")).over(per_column) / F.sum(n).over(per_column))
+    means = counts.groupBy("column").agg((F.sum(n * F.col("value")) / F.sum(n)).alias("__mean"))
+    centred = counts.join(F.broadcast(means), "column")  # one row for each column
     moments = centred.groupBy("column").agg(
         F.sum("n").alias("count"),
         F.first("__mean").alias("mean"),
@@ -380,9 +404,8 @@ def value_modes(df: DataFrame, cols: list[str]) -> DataFrame:
             F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(fam).alias("value")) for c in families[fam]]))
         ).where(F.col("value").isNotNull())
         counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
-        w = Window.partitionBy("column").orderBy(F.desc("frequency"), F.asc("value"))
-        best = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        parts.append(best.select("column", F.col("value").cast(out_type).alias("value"), "frequency"))
+        best = counts.groupBy("column").agg(F.min(F.struct((-F.col("frequency")).alias("rank"), "value")).alias("best"))
+        parts.append(best.select("column", F.col("best.value").cast(out_type).alias("value"), (-F.col("best.rank")).alias("frequency")))
     best = parts[0]
     for p in parts[1:]:
         best = best.unionByName(p)

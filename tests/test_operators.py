@@ -40,6 +40,22 @@ def test_describe_interpolates_quartiles(spark):
     assert one["std"] is None and one["count"] == 1
 
 
+def test_running_totals_spread_one_column_over_ranges(spark):
+    rng = random.Random(8)
+    inf = float("inf")
+    values = [rng.uniform(-1000, 1000) for _ in range(3000)] + [0.0, 5e-324, -5e-324, inf, -inf, 1e300, -1e300]
+    rows = [(k, v, rng.randint(1, 4)) for k in ("a", None) for v in values]
+    df = spark.createDataFrame(rows, "k string, v double, n long")
+    got = {(r.k, r.v): (r.cum, r.tot) for r in stats.running_totals(df, ["k"], "v", "n").collect()}
+    for key in ("a", None):
+        total, own = 0, sorted((v, n) for k, v, n in rows if k == key)
+        for v, n in own:
+            total += n
+            assert got[(key, v)] == (total, sum(n for _, n in own))
+    ranges = df.where("k = 'a'").groupBy(stats._value_range(F.col("v"))).count()
+    assert ranges.count() > 1000 and ranges.agg(F.max("count")).first()[0] < 30
+
+
 def test_range_median_uses_two_medians(spark):
     # trestbps: 50 is bad; m1 is the median of all values, m2 after replacement.
     df = spark.createDataFrame([(50,), (120,), (130,), (None,)], "t int")

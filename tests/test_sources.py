@@ -54,6 +54,15 @@ def test_page_parser_positions_and_text():
     assert len([i for i in items if i[0] == 4]) == 3
 
 
+def test_nested_tables_and_lists_keep_their_outer_text():
+    p = html.parse_page(
+        "<table><tr><td>out <table><tr><td>in</td></tr></table> after</td><td>next</td></tr></table>"
+        "<div class='card-body'><ul><li>a<ul><li>b</li><li>c</ul> tail</li><li>d</ul></div><ul><li>no card</li></ul>"
+    )
+    assert sorted(p.cells) == [(1, 1, 1, 1, "td", "out in after"), (1, 1, 1, 2, "td", "next"), (2, 1, 1, 1, "td", "in")]
+    assert sorted(i[:2] + i[3:] for i in p.items) == [(1, 1, "abc tail"), (1, 2, "b"), (1, 3, "c"), (1, 4, "d")]
+
+
 def test_smoking_rates_from_a_page(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u1", PAGE), (2, "u2", "<html>error</html>")], "page_id long, url string, html string")
     cells = html.table_cells(pages)
