@@ -123,8 +123,8 @@ def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: S
     In a bucket of up to SMALL_BUCKET sets, every pair is a candidate.  In a crowded one, each
     set is compared with the bucket's most typical set, the one whose shingles are the most
     common among crowded sets: the original of a family of variants.  Crowded sets are also
-    dealt into finer buckets, keyed by three collections, for links between variants.  What
-    these pairs leave apart is for ``_pairs_across`` to settle.
+    dealt into finer buckets, keyed by three collections, and every pair of the small ones
+    is a candidate too.  What these pairs leave apart is for ``_pairs_across`` to settle.
     """
     crowded = members.where(F.col("size") > SMALL_BUCKET)
     names = stages.keep(crowded.select("content").distinct(), "crowded")
@@ -132,9 +132,9 @@ def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: S
     shingles = stages.keep(shingles, "shingles")
     common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
     company = stages.keep(shingles.join(common, "shingle").groupBy("content").agg(F.avg("documents").alias("company")), "company")
-    finer = stages.keep(_buckets(nodes.join(company, "content"), 3, "company"), "finer")
+    finer = stages.keep(_buckets(nodes.join(company, "content"), 3), "finer")
     pairs = _pairs_within(members).unionByName(_pairs_with_leaders(crowded.join(company, "content")))
-    return pairs.unionByName(_pairs_within(finer)).unionByName(_pairs_with_leaders(finer.where(F.col("size") > SMALL_BUCKET))), shingles
+    return pairs.unionByName(_pairs_within(finer)), shingles
 
 
 def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, stages: Stages) -> DataFrame:
