@@ -11,8 +11,8 @@ from tabprep.llm import spans as S
 from tabprep.llm.staging import Stages
 from tabprep.session import load_table
 
-#: Words in the shortest match.
-SEED = 5
+#: Words in the shortest match.  Sentences of this length are still found once their neighbours change.
+SEED = 3
 #: Size of the filter that tells whether a seed may be in the benchmark: 2**23 bits, 1 MB.
 _FILTER_BITS = 23
 #: ASCII letters lower-cased, digits and non-ASCII bytes kept, everything else a space.
@@ -123,11 +123,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     """``id, text_key, item_id, item_words, covered_words, tiles`` for each item that a document contains.
 
     An item (``item_id, text`` of ``benchmark``) is contained if at least ``percent`` / 100 of
-    its words lie in tiles of five or more words that the document has too, in any order.
+    its words lie in tiles of three or more words that the document has too, in any order.
     Case and ASCII punctuation do not count.  ``text_key`` is ``hash(text)``.
 
     A bit filter of fixed size, built from the benchmark, tells which stretches of a document
-    can match, so that other text is never shuffled.  Items under five words are too short to
+    can match, so that other text is never shuffled.  Items under three words are too short to
     be found; null and empty texts match nothing; repeated rows give one row for each item.
     """
     spark, stages = docs.sparkSession, Stages(docs.sparkSession, "decontamination")
@@ -146,7 +146,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     found = found.withColumn("row", F.xxhash64("id", "text_key", "words"))
     hits = found.select("row", "words").mapInArrow(lambda b: _seeds(b, "words"), "row bigint, at int, seed bigint").select("row", "seed").distinct()
     shared = hits.join(seeds, "seed").groupBy("row", "item_id").agg(F.count(F.lit(1)).alias("seeds"))
-    enough = F.col("seeds") * 100 * SEED >= percent * F.size("item_words")  # a tile of n words has n - 4 seeds, at least n / 5
+    enough = F.col("seeds") * 100 * SEED >= percent * F.size("item_words")  # a tile of n words has n - SEED + 1 seeds, at least n / SEED
     pairs = shared.join(items, shared["item_id"].eqNullSafe(items["item_id"])).where(enough).select("row", items["item_id"], "item_words").join(found, "row")
     tiled = pairs.mapInArrow(_tile, f"{key}, item_id {item_type}, item_words bigint, covered_words bigint, tiles bigint")
     return tiled.where(F.col("covered_words") * 100 >= percent * F.col("item_words"))

@@ -181,6 +181,19 @@ def test_benchmark_matches_in_any_order(spark):
     assert rows(benchmark_matches(docs, benchmark), "id", "item_id", "covered_words", "tiles") == [(0, 7, 40, 1), (1, 7, 40, 2)]
 
 
+def test_benchmark_matches_of_shuffled_short_sentences(spark):
+    """Invented sentences of three to six words, in another order in half of the documents."""
+    rng = random.Random(4)
+    common = [f"c{k}" for k in range(60)]  # words that all texts share
+    sentence = lambda: " ".join(rng.choice(common) for _ in range(rng.randint(3, 6))).capitalize() + "."
+    items = [[sentence() for _ in range(8)] for _ in range(30)]
+    moved = [" ".join(rng.sample(x, len(x))) for x in items]
+    clean = [" ".join(sentence() for _ in range(60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(moved + clean)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id int, text string")
+    assert sorted(tuple(r) for r in benchmark_matches(docs, benchmark).select("id", "item_id").collect()) == [(k, k) for k in range(30)]
+
+
 def test_tiles_do_not_overlap():
     import numpy as np
 
