@@ -158,6 +158,31 @@ def test_licenses(spark):
     assert rows(find_licenses(docs), "doc_id", "license") == [(0, "MIT"), (1, "BSD-2-Clause"), (5, "Apache-2.0"), (5, "CC-BY-NC-4.0")]
 
 
+GNU = "This {0} is free software{1} you can redistribute it and/or modify\nit under the terms of the GNU {2} Public License as published by\nthe Free Software Foundation{3} either version {4} of the License, or\n(at your option) any later version.\n"
+NOTICES = [
+    (GNU.format("program", ":", "General", ",", "3"), ["GPL-3.0-or-later"]),
+    (GNU.format("program", ";", "General", ";", "2"), ["GPL-2.0-or-later"]),
+    (GNU.format("library", ";", "Lesser General", ";", "2.1"), ["LGPL-2.1-or-later"]),
+    (GNU.format("program", ":", "Affero General", ",", "3").replace("\n", "\n# "), ["AGPL-3.0-or-later"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("Released under the GPLv3.", ["GPL-3.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.", ["BSD"]),
+    ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.', ["Apache-2.0"]),
+    ("Parts are under the MIT License and licensed under the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+    ("The software was written under pressure, with permission of the general public.", []),
+]
+
+
+def test_standard_license_notices(spark):
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(NOTICES)], "doc_id long, text string")
+    found = find_licenses(docs).collect()
+    assert [sorted(r.license for r in found if r.doc_id == k) for k in range(len(NOTICES))] == [names for _, names in NOTICES]
+
+
 def test_archives_round_trip(spark):
     long, half = "é" * 60000, "a" * 1000  # made-up payloads
     pages = spark.createDataFrame([(1, "http://a/", long), (2, "http://b/", long), (3, None, half), (4, "u", half), (5, "u", "short"), (6, "u", "short"), (7, "u", None), (8, "u", "WARC/1.1\r\n\r\n")], "page_id long, url string, html string")
