@@ -22,8 +22,10 @@ from tabprep.session import load_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return quality_rules(docs).where("kept").select(docs.columns)
+    """Documents that the quality rules keep, without the lines that fail."""
+    good, cut = quality_rules(docs).where("kept"), F.col("kept_chars") < F.col("line_chars")
+    text, size = F.when(cut, F.col("kept_text")).otherwise(F.col("text")), F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars"))
+    return good.withColumns({"text": text, "n_chars": size}).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

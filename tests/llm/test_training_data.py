@@ -140,6 +140,19 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert rows(judged.where("kept"), "doc_id") == [(1,)]
 
 
+def test_failed_lines_leave_the_text(spark):
+    from corpus_pipeline import keep_good_documents
+
+    prose = [" ".join(f"word{k * n}" for n in range(1, 9)) + "." for k in range(11, 31)]
+    footer = "All rights reserved."
+    short = [*prose[:6], *(f"A{k} heading without an end" for k in range(5))]  # 48 words are left of 73
+    texts = ["\n".join(prose), "\n".join([*prose[:10], footer, "", *prose[10:], footer]), "\n".join(short)]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    clean = "\n".join([*prose[:10], "", *prose[10:]])
+    assert rows(quality_rules(docs), "doc_id", "kept", "kept_text") == [(0, True, texts[0]), (1, True, clean), (2, False, "\n".join(prose[:6]))]
+    assert rows(keep_good_documents(spark, docs, ""), "doc_id", "text", "n_chars") == [(0, texts[0], len(texts[0])), (1, clean, len(clean))]
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://a.org", "http://A.org/x", "http://example.org/es/a?b", "https://www.example.org/en/12#x", "http://notexample.org/es/", "http://x.com/de/1", "http://x.com/fr/", "http://com.x/de/"]
     pages = spark.createDataFrame([(k, u, "x") for k, u in enumerate(urls)], "page_id int, url string, host string")
