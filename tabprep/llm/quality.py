@@ -63,7 +63,7 @@ def quality_rules(docs: DataFrame, text_column: str = "text", min_words: int = 5
     def passes(line: Column) -> Column:
         words = _count(line, r"[^\x20\x09-\x0D]+")
         menu, marks = _count(line, _MENU), _count(line, _MARKS)
-        return line.rlike(_SENTENCE_END) & ~((menu >= 3) & (menu * 4 >= words)) & (marks * 3 < words) & ~((words <= 15) & line.rlike(_BOILERPLATE))
+        return line.rlike(_SENTENCE_END) & ~((menu >= 3) & (menu * 4 >= words)) & ((marks == 0) | (marks * 3 < words)) & ~((words <= 15) & line.rlike(_BOILERPLATE))
 
     rest = F.filter(F.split(text, "\n", -1), lambda x: ~x.rlike(_HAS_WORD) | passes(x))
     out = _with_row(docs.drop(*new), {"kept_text": F.array_join(rest, "\n")})
