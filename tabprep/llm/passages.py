@@ -1,4 +1,4 @@
-"""Remove long word sequences that stand earlier in the corpus, by compacting a De Bruijn graph."""
+"""Remove long word sequences that stand earlier in the corpus."""
 
 from __future__ import annotations
 
@@ -14,11 +14,10 @@ _SPACE = r"[\x20\x09-\x0D]+"
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 20) -> DataFrame:
     """Remove each word covered by a ``length``-word sequence that starts earlier in the corpus.
 
-    Sequences of ``length`` words are the edges of a De Bruijn graph.  Neighbouring edges that
-    share an anchor form a path piece; equal pieces are compacted into one by a grouping, and
-    pieces that share an anchor but branch are opened into single edges.  The source
-    coordinates (identifier, then position) of each piece tell the first occurrence, which
-    stays, from the later ones (see ``repeats``).
+    Neighbouring sequences that share an anchor form a run.  Runs are grouped by content, and
+    those that share an anchor but differ are compared again with longer anchors.  The source
+    coordinates (identifier, then position) tell the first occurrence, which stays, from the
+    later ones (see ``repeats``).
 
     Returns the columns of ``docs`` with ``n_items`` (words), ``n_removed``, ``n_spans`` and
     ``kept`` (binary UTF-8: the text without the removed words and the white space after
