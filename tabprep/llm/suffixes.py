@@ -1,4 +1,4 @@
-"""Remove long byte strings that stand more than once, by refining buckets of suffixes."""
+"""Remove long byte strings that stand more than once."""
 
 from __future__ import annotations
 
@@ -12,11 +12,9 @@ from tabprep.session import load_table
 def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that starts anywhere else too.
 
-    Suffixes are bucketed by their first ``length / 2`` bytes.  A bucket is refined by the
-    bucket identifiers at later offsets: the identifier at depth 2h is that of the pair
-    (bucket at h, bucket at h of the suffix h later), and each depth reuses the one before.
-    Only buckets that still hold several suffixes are refined, and of neighbouring suffixes
-    only those at anchors are sent, until ``length`` bytes decide (see ``repeats``).
+    Neighbouring strings that share an anchor of ``length / 2`` bytes form a run.  Runs are
+    grouped by content; the text of those that share an anchor but differ is cut out and
+    compared again with longer anchors, until ``length`` bytes decide (see ``repeats``).
 
     Returns the columns of ``docs`` with ``n_items`` (bytes), ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept`` (binary: a cut may fall inside a character).  Columns
