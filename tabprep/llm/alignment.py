@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -22,25 +25,49 @@ SLOTS = 1 << 18
 COUNTED = 1 << 22
 
 
+#: Splits a text before byte pairs are merged: contractions, words, numbers and signs with a space before, white space.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+#: Characters of white space in a row that need the slow way.
+_BLANK = 50_000
+
+
 class ByteLevelTokens:
-    """A byte-level tokenizer file; texts are encoded after a space, special tokens as plain text."""
+    """A byte-level tokenizer file; texts are encoded after a space, special tokens as plain text.
+
+    Identifiers must follow the order of the merges.  Then the least identifier that two
+    neighbours can form tells which ones to merge, and no list of merges is needed.
+    """
 
     def __init__(self, file: bytes):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        self.tokenizer = Tokenizer.from_str(file.decode())
-        self.tokenizer.encode_special_tokens = True
+        model = json.loads(file)
+        vocabulary, special = model["model"]["vocab"], {x["content"] for x in model["added_tokens"]}
+        merged = ("".join(x.split(" ") if isinstance(x, str) else x) for x in model["model"]["merges"])
+        if any(vocabulary[token] != 256 + k for k, token in enumerate(merged)):
+            raise ValueError("the identifiers of the vocabulary don't follow its merges")
         # Printable Latin-1 characters stand for their own byte, the characters from U+0100 on for the others in turn.
         own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in own]
-        byte_of = {chr(b): b for b in own} | {chr(0x100 + k): b for k, b in enumerate(others)}
-        size = self.tokenizer.get_vocab_size()
-        tokens = [self.tokenizer.id_to_token(k) or "" for k in range(size)]
-        self.bytes = [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in tokens]
+        byte_of = {chr(b): b for b in own} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in own)}
+        ranks = {bytes(map(byte_of.get, token)): k for token, k in vocabulary.items() if token not in special}
+        self.encoding = Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.file, self.bytes = file, [b""] * (1 + max(ranks.values()))
+        for token, k in ranks.items():
+            self.bytes[k] = token
+
+    @cached_property
+    def tokenizer(self):
+        """Encodes the same, but slowly; the fast way fails at white space of a million characters."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.file.decode())
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        blank = lambda t: len(t) > _BLANK and re.search(rf"\s{{{_BLANK}}}", t)
+        return [self.tokenizer.encode(" " + t, add_special_tokens=False).ids if blank(t) else self.encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokens:
@@ -87,7 +114,7 @@ class Aligner:
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
         """Columns of the alignment for ``texts``; those that a tokenizer doesn't keep byte by byte have no tokens."""
         coded = [side.encode(texts) for side in self.sides]
-        kept = [bool(text) and all(b"".join(map(side.bytes.__getitem__, ids[k])) == source for side, ids in zip(self.sides, coded)) for k, text in enumerate(texts) for source in [b" " + text.encode()]]
+        kept = [bool(text) and b"".join(map(self.sides[1].bytes.__getitem__, ids)) == b" " + text.encode() for text, ids in zip(texts, coded[1])]  # A keeps every byte
         coded = [[x if keep else [] for x, keep in zip(ids, kept)] for ids in coded]
         flat = [np.fromiter(chain.from_iterable(ids), np.int64) for ids in coded]
         borders = [np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64) for ids in coded]

@@ -21,6 +21,17 @@ def files():
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def test_byte_level_tokens_equal_the_library(files):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(files[0])
+    library.encode_special_tokens = True
+    assert all(len(library.model.tokenize(token)) == 1 for token in library.get_vocab(with_added_tokens=False))  # merging by identifier finds every token
+    characters = [chr(c) for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000]
+    texts = [*filter(None, TEXTS), "a" + " " * 60_000 + "b", *(f"a{c}b1{c}2 {c}-{c}{c} x" for c in characters)]
+    assert alignment.ByteLevelTokens(open(files[0], "rb").read()).encode(texts) == [library.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+
 def plain_alignment(text, a, b):
     """Cut both sides wherever a token of each ends at the same byte."""
     side_a = [(i, a.bytes[i]) for i in a.encode([text])[0]]
