@@ -33,14 +33,19 @@ def as_doubles(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in cols if not isinstance(df.schema[c].dataType, VectorUDT)})
 
 
-def fit_and_score(train: DataFrame, test: DataFrame, feature_cols: list[str], label: str, estimator):
-    """Fit ``assembler + estimator`` on ``train`` and score ``test``; returns (model, scored).
+def fit_and_predict(train: DataFrame, test: DataFrame, feature_cols: list[str], label: str, estimator):
+    """Fit ``assembler + estimator`` on ``train`` and predict ``test``; returns (model, predicted).
 
     ``feature_cols`` are numeric columns or vector columns (such as ``rff_features`` output).
     """
     pipe = Pipeline(stages=[assembler(feature_cols), estimator.setFeaturesCol("features").setLabelCol(label)])
     model = pipe.fit(as_doubles(train, feature_cols).withColumn(label, F.col(label).cast("double")))
-    scored = model.transform(as_doubles(test, feature_cols))
+    return model, model.transform(as_doubles(test, feature_cols))
+
+
+def fit_and_score(train: DataFrame, test: DataFrame, feature_cols: list[str], label: str, estimator):
+    """``fit_and_predict`` for a classifier: ``prediction`` is the class as an int."""
+    model, scored = fit_and_predict(train, test, feature_cols, label, estimator)
     return model, scored.withColumn("prediction", F.col("prediction").cast("int"))
 
 

@@ -65,6 +65,19 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return packed.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
+def current_and_previous(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``keys, current, previous``: the last row of each key by ``order`` and the one before it, as structs.
+
+    ``previous`` is NULL where a key has one row.  The rank limit is applied before the shuffle
+    as well, so each task sends at most two rows of a key, however long its history is.
+    """
+    values = F.struct(*(c for c in df.columns if c not in keys))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    last = df.select(*keys, values.alias("__row"), rank.alias("__rank")).where(F.col("__rank") <= 2)
+    of = lambda k: F.max(F.when(F.col("__rank") == k, F.col("__row")))
+    return last.groupBy(*keys).agg(of(1).alias("current"), of(2).alias("previous"))
+
+
 def full_join_small_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Full outer join of a large table with a dimension that is usually small.
 

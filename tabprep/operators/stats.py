@@ -38,8 +38,8 @@ def is_missing(df: DataFrame, name: str) -> Column:
 EXACT_DOUBLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType)
 
 
-def _typed_long(df: DataFrame, cols: list[str], numeric: bool) -> DataFrame:
-    """Unpivot ``cols`` to narrow (column, value) rows of non-null values.
+def _typed_long(df: DataFrame, cols: list[str], numeric: bool, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot ``cols`` to narrow (``keys``, column, value) rows of non-null values.
 
     ``numeric``: values as doubles (exact for int and float columns, -0.0 folded into 0.0);
     otherwise values as text (long, decimal and string columns compare exactly as text).
@@ -53,17 +53,17 @@ def _typed_long(df: DataFrame, cols: list[str], numeric: bool) -> DataFrame:
         else:
             x = x.cast("string")
         structs.append(F.struct(F.lit(c).alias("column"), x.alias("value")))
-    return df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
+    return df.select(*keys, F.inline(F.array(*structs))).where(F.col("value").isNotNull())
 
 
-def value_counts(df: DataFrame, cols: list[str], numeric: bool) -> DataFrame:
-    """(column, value, n): how often each non-null value occurs in each column.
+def value_counts(df: DataFrame, cols: list[str], numeric: bool, keys: tuple[str, ...] = ()) -> DataFrame:
+    """(``keys``, column, value, n): how often each non-null value occurs in each column, for each of ``keys``.
 
     One narrow unpivot and a code-generated hash aggregate with map-side combining; the
     result has one row per distinct (column, value) and feeds distinct counts, exact
     quantiles and modes without per-value hash maps inside an aggregate buffer.
     """
-    return _typed_long(df, cols, numeric).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return _typed_long(df, cols, numeric, keys).groupBy(*keys, "column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _split_by_exactness(df: DataFrame, cols: list[str]) -> tuple[list[str], list[str]]:

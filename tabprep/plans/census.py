@@ -3,10 +3,12 @@ an outer join with the marital-status shares by sex."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators import features, relational, stats
+from tabprep.operators import evaluation, features, models, relational, stats
+from tabprep.operators.encoding import MeanCodes, content_part, cross_predict
 from tabprep.session import load_table, new_run_dir
 from tabprep.sources import files
 from tabprep.sources.lines import CENSUS_FIELDS, CENSUS_INTEGER_FIELDS, census_fields, census_truncate_floats
@@ -136,3 +138,39 @@ t AS (SELECT {', '.join(n if dict(CENSUS_FIELDS)[n] == 'string' else f'trunc({n}
     f"max({c})::DOUBLE AS max FROM t WHERE age BETWEEN 30 AND 50"
     for c in CENSUS_INTEGER_FIELDS
 )
+
+
+_CODED = ["workclass", "education", "marital_status", "occupation", "relationship", "race", "sex", "native_country"]
+
+
+def _predict_income(others: DataFrame, lines: DataFrame) -> DataFrame:
+    """Probability of a high income by a logistic model of the other lines."""
+    codes = MeanCodes(others, _CODED, "high", "code_part", 5)
+    columns = [*(f"{c}_code" for c in _CODED), "age", "age_squared", "education_num", "hours_per_week", "log_gain", "log_loss"]
+    _, scored = models.fit_and_score(codes.encode(others, leave_out_part=True), codes.encode(lines), columns, "high", LogisticRegression(maxIter=50, regParam=1e-3))
+    return models.positive_probability(scored)
+
+
+def income_bias(spark, data_dir, parts: int = 3, seed: int = 5):
+    """Per marital status, and for all lines (null): share of high incomes, predicted and actual.
+
+    A predicted share far from the actual one shows that the model treats a group differently
+    from what its other fields explain; ``auc`` tells how well it ranks within the group.  Each
+    complete line is scored by a model that never saw it, nor a line with the same fields.
+    """
+    lines = typed_lines(spark, data_dir).select(*FIELD_NAMES).dropna(subset=FIELD_NAMES)
+    log = lambda c: F.log1p(F.greatest(F.col(c), F.lit(0)).cast("double"))
+    lines = lines.withColumns({
+        "high": (F.regexp_replace("income", r"\.$", "") == ">55K").cast("int"),
+        "age_squared": F.col("age").cast("double") * F.col("age"),
+        "log_gain": log("capital_gain"),
+        "log_loss": log("capital_loss"),
+        "part": content_part(FIELD_NAMES[:-1], parts, seed),
+        "code_part": content_part(FIELD_NAMES[:-1], 5, seed + 1),
+    })
+    lines = files.write_parquet_and_read_back(lines, new_run_dir(spark, "income_bias") + "/lines")
+    scored = cross_predict(lines, "part", parts, _predict_income).select("marital_status", "high", "p1")
+    scored = files.write_parquet_and_read_back(scored, new_run_dir(spark, "income_bias") + "/scored")
+    shares = scored.rollup("marital_status").agg(F.count(F.lit(1)).alias("lines"), F.avg("high").alias("actual_share"), F.avg("p1").alias("predicted_share"))
+    auc = evaluation.grouped_roc_auc(scored, "high", "p1", "marital_status").select(F.col("marital_status").alias("group"), "auc")
+    return shares.join(auc, F.col("marital_status").eqNullSafe(F.col("group")), "left").select("marital_status", "lines", "actual_share", "predicted_share", "auc")

@@ -7,10 +7,10 @@ about 1% exact repeats; every statistic counts all rows, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.functions import clip_lower, hhmm_to_hours, recode, safe_divide
+from tabprep.functions import clip_lower, hhmm_to_hours, nan_to_null, recode, safe_divide
 from tabprep.functions.random import uniform01
 from tabprep.functions.text import WEEKDAY_NAMES
 from tabprep.operators import relational, sampling, stats
@@ -431,3 +431,75 @@ LONG_AIRTIME_LEGS_SQL = """
 SELECT Month, DayofMonth, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, AirTime, Distance, source_file
 FROM flight_legs WHERE AirTime > 400
 """
+
+
+def delay_causes(spark, data_dir):
+    """Summary statistics of each delay cause, and its correlation with every other one."""
+    df = legs(spark, data_dir).select(*(nan_to_null(F.col(c)).alias(c) for c in DELAY_CAUSES))
+    pairs = stats.correlation_long(df, DELAY_CAUSES)
+    wide = pairs.groupBy(F.col("col_a").alias("cause")).agg(*(F.max(F.when(F.col("col_b") == c, F.col("corr"))).alias(f"corr_{c}") for c in DELAY_CAUSES))
+    return stats.describe(df).withColumnRenamed("column", "cause").join(wide, "cause")
+
+
+def _cause_sql(c: str) -> str:
+    x = f"(CASE WHEN NOT isnan({c}) THEN {c} END)"
+    quantiles = ", ".join(f"quantile_cont({x}, {q / 100}) AS q{q}" for q in (25, 50, 75))
+    correlations = ", ".join(f"CASE WHEN '{c}' = '{d}' THEN 1.0 ELSE corr({x}, CASE WHEN NOT isnan({d}) THEN {d} END) END AS corr_{d}" for d in DELAY_CAUSES)
+    return f"SELECT '{c}' AS cause, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS min, {quantiles}, max({x}) AS max, {correlations} FROM flight_legs"
+
+
+DELAY_CAUSES_SQL = " UNION ALL ".join(map(_cause_sql, DELAY_CAUSES))
+
+
+def contradictions(max_speed: float = 650.0) -> Column:
+    """The reasons, in a fixed order, why an on-time record can't be right; an empty list for a sound one.
+
+    A reason that compares values needs all of them.  Clock times are compared over midnight,
+    and differences below a hundredth of a minute don't count.
+    """
+    x = lambda c: nan_to_null(F.col(c).cast("double"))
+    differs = lambda minutes: F.abs(minutes) >= 0.01
+
+    def clock(actual, planned, delay):
+        off = F.pmod((hhmm_to_hours(x(actual)) - hhmm_to_hours(x(planned))) * 60 - x(delay), F.lit(1440.0))
+        return differs(F.least(off, 1440 - off))
+
+    reasons = {
+        "departure": clock("DepTime", "CRSDepTime", "DepDelay"),
+        "arrival": clock("ArrTime", "CRSArrTime", "ArrDelay"),
+        "elapsed": differs(x("TaxiOut") + x("AirTime") + x("TaxiIn") - x("ActualElapsedTime")),
+        "causes": differs(sum(map(x, DELAY_CAUSES[1:]), x(DELAY_CAUSES[0])) - x("ArrDelay")),
+        "speed": (x("AirTime") <= 0) | (x("Distance") * 60 > max_speed * x("AirTime")),
+        "no_departure": (x("Cancelled") == 0) & (x("DepTime").isNull() | x("DepDelay").isNull()),
+    }
+    return F.filter(F.array(*(F.when(F.coalesce(applies, F.lit(False)), name) for name, applies in reasons.items())), lambda r: r.isNotNull())
+
+
+def record_quarantine(spark, data_dir, out_dir: str | None = None):
+    """The records that contradict themselves, with the reasons.
+
+    Sound and quarantined records are stored apart in ``out_dir``, as ``sound=true`` and
+    ``sound=false``, by one scan.
+    """
+    out_dir = out_dir or new_run_dir(spark, "flight_quarantine")
+    checked = legs(spark, data_dir).withColumn("reasons", contradictions())
+    checked.withColumn("sound", F.size("reasons") == 0).write.mode("errorifexists").partitionBy("sound").parquet(out_dir)
+    return spark.read.schema(checked.schema).parquet(f"{out_dir}/sound=false")
+
+
+def _clock_sql(actual: str, planned: str, delay: str) -> str:
+    minutes = lambda c: f"(floor({c} / 100) * 60 + {c} % 100)"
+    off = f"({minutes(actual)} - {minutes(planned)} - {delay})"
+    return f"abs({off} - 1440 * round({off} / 1440)) >= 0.01"
+
+
+RECORD_QUARANTINE_SQL = f"""
+SELECT * FROM (SELECT *, list_filter([
+  CASE WHEN {_clock_sql('DepTime', 'CRSDepTime', 'DepDelay')} THEN 'departure' END,
+  CASE WHEN {_clock_sql('ArrTime', 'CRSArrTime', 'ArrDelay')} THEN 'arrival' END,
+  CASE WHEN abs(TaxiOut + AirTime + TaxiIn - ActualElapsedTime) >= 0.01 THEN 'elapsed' END,
+  CASE WHEN abs({' + '.join(DELAY_CAUSES)} - ArrDelay) >= 0.01 THEN 'causes' END,
+  CASE WHEN AirTime <= 0 OR Distance / (AirTime / 60) > 650 THEN 'speed' END,
+  CASE WHEN Cancelled = 0 AND (DepTime IS NULL OR DepDelay IS NULL) THEN 'no_departure' END], lambda x: x IS NOT NULL) AS reasons FROM flight_legs)
+WHERE len(reasons) > 0
+"""

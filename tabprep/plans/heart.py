@@ -388,6 +388,7 @@ class _PageRates:
         from tabprep.plans import pages
 
         stored = pages.pages(spark, data_dir)
+        self.fetched = stored.select("page_id", "fetched_at")
         self.cells = pages.html.table_cells(stored).persist()
         self.items = pages.html.list_items(stored).persist()
         self.age_table = pages.expand_bands(pages.age_band_rows(self.cells))
@@ -395,16 +396,21 @@ class _PageRates:
         self.sex = pages.sex_rates_from(self.items)
         self.bands = pages.age_band_rows(self.cells)
 
+    def _latest(self, usable: DataFrame):
+        """The most recently fetched of the pages in ``usable``, the smallest id among equals."""
+        fetched = self.fetched.join(usable.select("page_id").distinct(), "page_id", "left_semi")
+        latest = fetched.agg(F.max(F.struct("fetched_at", (-F.col("page_id")).alias("page"))).alias("latest")).first()["latest"]
+        return None if latest is None else -latest["page"]
+
     def choose(self, page_a=None, page_b=None):
-        """Page A: the smallest page id with a usable age-band table; page B: the smallest
-        with age-group list rates and both the 'men' and 'women' rates."""
+        """Page A: the most recently fetched page with a usable age-band table; page B: the
+        most recently fetched with age-group list rates and both the 'men' and 'women' rates."""
         if page_a is None:
-            page_a = self.age_table.agg(F.min("page_id")).first()[0]
+            page_a = self._latest(self.age_table)
         if page_b is None:
             sexes = self.sex.where(F.col("sex").isin("men", "women"))
-            both = sexes.groupBy("page_id").agg(F.count_distinct("sex").alias("n")).where("n = 2").select("page_id")
-            listed = self.age_list.select("page_id").distinct()
-            page_b = both.join(listed, "page_id").agg(F.min("page_id")).first()[0]
+            both = sexes.groupBy("page_id").agg(F.count_distinct("sex").alias("n")).where("n = 2")
+            page_b = self._latest(both.join(self.age_list, "page_id", "left_semi"))
         return page_a, page_b
 
     def rates(self, page_a, page_b):
@@ -458,7 +464,7 @@ def smoke_lookup_inner(spark, data_dir, page_a=None, page_b=None):
     source = _PageRates(spark, data_dir)
     rate_a, rate_b, ratio = source.rates(*source.choose(page_a, page_b))
     df = _integer_age(exams(spark, data_dir)).select("exam_id", "age", "sex", "k")
-    df = df.join(rate_a, "k", "inner").join(rate_b, "k", "left")
+    df = df.join(F.broadcast(rate_a), "k", "inner").join(F.broadcast(rate_b), "k", "left")  # one row for each age
     ratio_col = F.lit(ratio).cast("double")
     source2 = F.when(ratio_col.isNotNull(), F.when(F.col("sex") == 0, F.col("rate_b")).otherwise(F.col("rate_b") * ratio_col))
     return df.select(

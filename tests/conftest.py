@@ -59,6 +59,8 @@ def assert_frames_match(got, expected, rtol=1e-9, atol=1e-9):
     assert list(got.columns) == list(expected.columns)
     assert len(got) == len(expected)
     cols = list(got.columns)
+    lists = [c for c in cols if len(got) and hasattr(got[c].iloc[0], "__len__") and not isinstance(got[c].iloc[0], str)]
+    got, expected = (df.assign(**{c: df[c].map(tuple) for c in lists}) for df in (got, expected))
     a = got.sort_values(cols, na_position="first").reset_index(drop=True)
     b = expected.sort_values(cols, na_position="first").reset_index(drop=True)
     for c in cols:
