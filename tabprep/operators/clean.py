@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.operators.stats import quantiles, value_modes
+from tabprep.operators.stats import quantiles_of_counts, stored_value_counts, value_counts, value_modes
 
 
 def _one_row(df: DataFrame, aggs: dict[str, Column]) -> dict:
@@ -31,7 +31,11 @@ def fit_discrete_medians(df: DataFrame, cols: list[str]) -> dict:
 
 
 def _medians(df: DataFrame, cols: list[str], kind: str) -> dict:
-    return {r["column"]: r[kind] for r in quantiles(df, cols, (0.5,)).collect()}  # one row for each column
+    return _medians_of_counts(value_counts(df, cols, numeric=True), cols, kind)
+
+
+def _medians_of_counts(counts: DataFrame, cols: list[str], kind: str = "interpolated") -> dict:
+    return {r["column"]: r[kind] for r in quantiles_of_counts(counts, cols, (0.5,)).collect()}  # one row for each column
 
 
 def fit_means(df: DataFrame, cols: list[str]) -> dict:
@@ -95,20 +99,21 @@ def replace_where(df: DataFrame, rules: dict[str, tuple[Column, object]]) -> Dat
     return df.withColumns({c: F.when(pred, F.lit(v)).otherwise(F.col(c)) for c, (pred, v) in rules.items()})
 
 
-def replace_range_median(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def replace_range_median(df: DataFrame, rules: dict[str, Column], fill: tuple[str, ...] = ()) -> DataFrame:
     """Bad values (predicate true) get m1, the median of all non-null values, bad ones
     included; NULLs then get m2, the median recomputed after that replacement.
 
-    Two aggregate rounds cover every listed column at once; outputs are doubles.
+    Columns of ``fill`` have no bad values; their NULLs get the median.  The rows are read once
+    for all columns: both medians come from the stored counts of the values.  Outputs are doubles.
     """
-    m1 = fit_medians(df, list(rules))
-    step1 = df.withColumns(
-        {
-            c: (F.col(c).cast("double") if m1[c] is None else F.when(pred, F.lit(m1[c])).otherwise(F.col(c).cast("double")))
-            for c, pred in rules.items()
-        }
-    )
-    m2 = fit_medians(step1, list(rules))
+    counts = stored_value_counts(df, [*rules, *fill])
+    m1 = _medians_of_counts(counts, [*rules, *fill])
+    of = lambda c: F.when(F.col("column") == c, F.col("value"))
+    bad = [F.when(F.col("column") == c, F.when(F.col(f"__bad_{c}"), F.lit(m1[c]))) for c in rules]
+    judged = counts.withColumns({c: of(c) for c in rules}).withColumns({f"__bad_{c}": pred for c, pred in rules.items()})
+    replaced = judged.select("column", F.coalesce(*bad, "value").alias("value"), "n").groupBy("column", "value").agg(F.sum("n").alias("n"))
+    m2 = m1 | _medians_of_counts(replaced.where(F.col("column").isin(list(rules))), list(rules))
+    step1 = df.withColumns({c: F.when(pred, F.lit(m1[c])).otherwise(F.col(c).cast("double")) for c, pred in rules.items()})
     return apply_fill(step1, m2, cast="double")
 
 

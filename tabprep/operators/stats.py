@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tabprep.session import new_run_dir
+from tabprep.sources import files
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
@@ -71,21 +74,32 @@ def _split_by_exactness(df: DataFrame, cols: list[str]) -> tuple[list[str], list
     return exact, [c for c in cols if c not in exact]
 
 
-def _value_range(value: Column) -> Column:
-    """A number that never falls as ``value`` (double) rises: 1024 ranges for each power of two."""
-    size = F.least(F.floor((F.log2(F.abs(value)) + 1100) * 1024), F.lit(2**40))
-    return F.when(F.isnan(value), F.lit(2**40 + 1)).when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0))
+def store_ranges(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Store value counts in ranges of neighbouring values (``__range``), one for each shuffle partition.
+
+    Spark cuts the ranges by a sample of the values, so each holds about as many distinct ones,
+    however close together they lie.  Statistics that read the stored table several times share
+    one scan of the data.
+    """
+    ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(ranges, *keys, value).withColumn("__range", F.spark_partition_id())
+    return files.write_parquet_and_read_back(ranged, new_run_dir(counts.sparkSession, "value_counts") + "/counts")
+
+
+def stored_value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``value_counts`` of number columns, stored in ranges."""
+    return store_ranges(value_counts(df, cols, numeric=True), ["column"], "value")
 
 
 def running_totals(counts: DataFrame, keys: list[str], value: str, n: str) -> DataFrame:
     """Add ``cum``, the sum of ``n`` up to and including each ``value`` (double), and ``tot``, that of all.
 
-    Every group of ``keys`` is divided into narrow ranges of values.  Only the ranges' sums
-    are added up group by group; the rows are ordered within their range, so the distinct
-    values of one column are spread over many tasks.
+    Only the sums of the ranges (see ``store_ranges``) are added up group by group; the rows are
+    ordered within their range, so the distinct values of one column are spread over many tasks.
     """
-    ranged = counts.withColumn("__range", _value_range(F.col(value)))
-    sums = ranged.groupBy(*keys, "__range").agg(F.sum(n).alias("__sum"))
+    if "__range" not in counts.columns:
+        counts = store_ranges(counts, keys, value)
+    sums = counts.groupBy(*keys, "__range").agg(F.sum(n).alias("__sum"))
     group = Window.partitionBy(*keys)
     upto = F.sum("__sum").over(group.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0))
     starts = sums.select(
@@ -98,8 +112,8 @@ def running_totals(counts: DataFrame, keys: list[str], value: str, n: str) -> Da
     for i, k in enumerate(keys):
         same = same & F.col(k).eqNullSafe(F.col(f"__key{i}"))
     inside = Window.partitionBy(*keys, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(starts, same).withColumn("cum", F.col("__before") + F.sum(n).over(inside))
-    return out.select(*counts.columns, "cum", "tot")
+    out = counts.join(starts, same).withColumn("cum", F.col("__before") + F.sum(n).over(inside))
+    return out.select(*(c for c in counts.columns if c != "__range"), "cum", "tot")
 
 
 def quantiles_from_counts(counts: DataFrame, probs, keys: tuple = ("column",)) -> DataFrame:
@@ -241,7 +255,7 @@ def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         # Long and decimal columns: exact moments from one aggregate, quartiles from counts.
         out = _moments(df, cols).join(_quartiles(df, cols), "column", "left")
         return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
-    summary = summary_from_counts(value_counts(df, cols, numeric=True))
+    summary = summary_from_counts(stored_value_counts(df, cols))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
     return names.join(summary, "column", "left").select(
         "column",
@@ -275,7 +289,7 @@ def profile(df: DataFrame, continuous_from: int = 100) -> DataFrame:
     null_d = F.lit(None).cast("double")
     pieces = []
     if exact:
-        summary = summary_from_counts(value_counts(df, exact, numeric=True))
+        summary = summary_from_counts(stored_value_counts(df, exact))
         pieces.append(
             summary.select(
                 "column", "distinct_count", "mean", "std", "min",
@@ -354,8 +368,13 @@ def quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFr
     whose cumulative share reaches p (1, 2, 3, 10 and p 0.5 give 2.5 and 2).  A column
     without values gives NULLs.
     """
-    q = quantiles_from_counts(value_counts(df, cols, numeric=True), probs)
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return quantiles_of_counts(value_counts(df, cols, numeric=True), cols, probs)
+
+
+def quantiles_of_counts(counts: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """``quantiles`` from a table of value counts (column, value, n)."""
+    q = quantiles_from_counts(counts, probs)
+    names = counts.sparkSession.createDataFrame([(c,) for c in cols], "column string")
     q = names.join(q, "column", "left")
     structs = [
         F.struct(F.lit(float(p)).alias("p"), F.col(f"q{i}").alias("interpolated"), F.col(f"d{i}").alias("discrete"))
@@ -510,6 +529,7 @@ def grouped_box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5)
         .groupBy(F.col(key), F.when(x == 0, F.lit(0.0)).otherwise(x).alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    counts = store_ranges(counts, [key], "value")
     q = quantiles_from_counts(counts, (0.25, 0.5, 0.75), keys=(key,)).select(
         key, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))

@@ -293,8 +293,7 @@ def _rule_clean_scikit(df: DataFrame, keep: tuple = ()) -> DataFrame:
     df = with_numeric_age(df).select(*keep, *MODEL_COLUMNS)
     modes = clean.fit_modes(df, ["painloc", "painexer", "sex", "cp", "exang", "slope"])
     df = clean.apply_fill(df, modes)
-    df = clean.replace_range_median(df, {c: r() for c, r in _RANGE_RULES.items()})
-    df = clean.apply_fill(df, clean.fit_medians(df, ["thaldur", "thalach"]), cast="double")
+    df = clean.replace_range_median(df, {c: r() for c, r in _RANGE_RULES.items()}, fill=("thaldur", "thalach"))
     df = clean.sanitize_flags(df, FLAG_COLUMNS, fill_missing=True)
     return df.select(*keep, *MODEL_COLUMNS)
 

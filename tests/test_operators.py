@@ -52,8 +52,13 @@ def test_running_totals_spread_one_column_over_ranges(spark):
         for v, n in own:
             total += n
             assert got[(key, v)] == (total, sum(n for _, n in own))
-    ranges = df.where("k = 'a'").groupBy(stats._value_range(F.col("v"))).count()
-    assert ranges.count() > 1000 and ranges.agg(F.max("count")).first()[0] < 30
+
+
+def test_close_values_are_spread_over_ranges(spark):
+    """A day of seconds, far from zero: every range holds about as many."""
+    seconds = spark.range(86_400).select(F.lit("t").alias("column"), (F.col("id") + 1.7e9).alias("value"), F.lit(1).alias("n"))
+    sizes = [r["count"] for r in stats.store_ranges(seconds, ["column"], "value").groupBy("__range").count().collect()]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 2 * min(sizes)
 
 
 def test_range_median_uses_two_medians(spark):
