@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
@@ -19,7 +19,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.operators import evaluation
+from tabprep.operators import evaluation, relational, stats
+from tabprep.session import new_run_dir
 
 
 def assembler(feature_cols: list[str], out: str = "features") -> VectorAssembler:
@@ -106,20 +107,18 @@ def fold_metrics(df: DataFrame, fold_col: str, k: int, feature_cols: list[str],
         return list(pool.map(one, range(k)))
 
 
-def _to_label_lists(value):
-    return [TypeConverters.toListString(v) for v in TypeConverters.toList(value)]
-
-
-class _HasLabels(Params):
-    labelsArray = Param(Params._dummy(), "labelsArray", "fitted labels of each input column, most frequent first",
-                        typeConverter=_to_label_lists)
+class _HasCodes(Params):
+    codes = Param(Params._dummy(), "codes", "folder of the stored codes: column, value, code", typeConverter=TypeConverters.toString)
 
 
 class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Index string columns by descending frequency (ties alphabetical); a missing or
     unseen value takes index 0, the most frequent value, instead of a reserved index.
     The indices are plain doubles without category metadata, so trees treat them as
-    ordered values and are not limited by ``maxBins``."""
+    ordered values and are not limited by ``maxBins``.
+
+    The codes of all columns are one stored table, ranked by Spark and attached by joins, so a
+    column may have as many values as the table has rows."""
 
     @keyword_only
     def __init__(self, inputCols=None, outputCols=None):
@@ -127,19 +126,18 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset):
-        indexer = StringIndexer(
-            inputCols=self.getInputCols(),
-            outputCols=self.getOutputCols(),
-            stringOrderType="frequencyDesc",
-            handleInvalid="keep",
-        ).fit(dataset)
+        counts = stats.value_counts(dataset, self.getInputCols(), numeric=False)
+        ordered = counts.select("column", "value", F.struct(-F.col("n"), "value").alias("order"), F.lit(1).alias("one"))
+        ranked = stats.running_totals(ordered, ["column"], "order", "one")
+        folder = new_run_dir(dataset.sparkSession, "frequency_codes") + "/codes"
+        ranked.select("column", "value", (F.col("cum") - 1).cast("double").alias("code")).write.parquet(folder)
         model = FrequencyIndexerModel(inputCols=self.getInputCols(), outputCols=self.getOutputCols())
-        return model._set(labelsArray=[list(labels) for labels in indexer.labelsArray])
+        return model._set(codes=folder)
 
 
-class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted ``FrequencyIndexer``: the label lists are params, so the model is saved and
-    loaded with its pipeline."""
+class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols, _HasCodes, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted ``FrequencyIndexer``.  It is saved and loaded with its pipeline and names the
+    folder of its codes, which must stay."""
 
     @keyword_only
     def __init__(self, inputCols=None, outputCols=None):
@@ -147,12 +145,8 @@ class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols, _HasLabels, Defa
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset):
-        labels = self.getOrDefault(self.labelsArray)
-        tmp = [f"__{o}_idx" for o in self.getOutputCols()]
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            labels, inputCols=self.getInputCols(), outputCols=tmp, handleInvalid="keep"
-        )
-        out = indexer.transform(dataset)
-        for o, t, lab in zip(self.getOutputCols(), tmp, labels):
-            out = out.withColumn(o, F.when(F.col(t) >= len(lab), F.lit(0.0)).otherwise(F.col(t))).drop(t)
-        return out
+        codes = dataset.sparkSession.read.parquet(self.getOrDefault(self.codes))
+        for column, output in zip(self.getInputCols(), self.getOutputCols()):
+            own = codes.where(F.col("column") == column).select(F.col("value").alias(column), F.col("code").alias(output))
+            dataset = relational.apply_codes(dataset.drop(output), column, own, output, 0.0)
+        return dataset

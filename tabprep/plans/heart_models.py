@@ -4,6 +4,8 @@ exams, and a comparison of cleaning branches."""
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -205,3 +207,24 @@ def branch_and_compare(spark, data_dir, test_fraction: float = 0.2, seed: int =
             rows.append((set_name, model_name, float(acc), position))
     board = spark.createDataFrame(rows, "feature_set string, model string, accuracy double, position int")
     return evaluation.choose_best(board, "accuracy", "position").select("feature_set", "model", "accuracy", "best")
+
+
+def feature_importance(spark, data_dir, shuffles: int = 5, seed: int = 17):
+    """How much holdout accuracy the logistic model loses when one feature's values are shuffled between exams.
+
+    The holdout exams are seated in a random order once.  In each shuffle everyone takes the
+    feature's value from the exam a random number of seats away, so all shuffles of all features
+    are one join and one scoring job.
+    """
+    train, test = _split(model_rows(spark, data_dir))
+    model, scored = models.fit_and_score(train, test, FEATURES, LABEL, LogisticRegression(regParam=0.01, maxIter=100))
+    accuracy, exams = scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("int")), F.count(F.lit(1))).first()
+    if not exams:
+        return spark.createDataFrame([(f, None, None) for f in FEATURES], "feature string, accuracy double, importance double")
+    seated = relational.dense_row_ids(models.as_doubles(test, FEATURES).select(LABEL, *FEATURES), [F.xxhash64(F.lit(seed), *FEATURES)], "seat")
+    away = F.array(*(F.lit(random.Random(seed + k).randrange(exams)).cast("long") for k in range(shuffles)))
+    givers = seated.select(F.struct(*FEATURES).alias("other"), F.explode(F.transform(away, lambda a: (F.col("seat") + a) % exams)).alias("seat"))
+    variant = lambda feature: F.struct(F.lit(feature).alias("feature"), *((F.col("other")[c] if c == feature else F.col(c)).alias(c) for c in FEATURES))
+    shuffled = seated.join(givers, "seat").select(LABEL, F.inline(F.array(*map(variant, FEATURES))))
+    right = F.avg((F.col("prediction") == F.col(LABEL)).cast("int"))
+    return model.transform(shuffled).groupBy("feature").agg(F.lit(accuracy).alias("accuracy"), (F.lit(accuracy) - right).alias("importance"))

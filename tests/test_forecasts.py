@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabprep.operators import evaluation
 from tabprep.operators.encoding import MeanCodes, content_part
 from tabprep.operators.relational import current_and_previous
-from tabprep.plans import cars, census, flight_models, flight_months, pages
+from tabprep.plans import cars, census, flight_models, flight_months, heart_models, pages, passengers
 
 
 def test_mean_codes_leave_out_the_own_part(spark):
@@ -133,3 +133,18 @@ def test_rates_come_from_the_latest_page(spark, sf001, tmp_path):
         assert second is None and r.smoke_source2 != r.smoke_source2 or r.smoke_source2 == pytest.approx(second * ratio)
     bands = heart.age_band_join(spark, str(tmp_path)).dropna().toPandas()
     assert all(r.rate == rate_a[int(r.age)] for r in bands.itertuples() if r.age == int(r.age))
+
+
+def test_feature_importance(spark, sf001):
+    got = heart_models.feature_importance(spark, sf001).toPandas()
+    assert sorted(got.feature) == sorted(heart_models.FEATURES) and got.accuracy.nunique() == 1
+    share = spark.read.parquet(f"{sf001}/heart_exams.parquet").agg(F.avg("target")).first()[0]
+    assert 1 >= got.accuracy[0] >= max(share, 1 - share) + 0.05
+    assert got.importance.max() > 0.02 and got.importance.min() > -0.05
+
+
+def test_forest_tuning_on_a_small_grid(spark, sf001):
+    rows = passengers.forest_tuning(spark, sf001, depths=(2, 6), trees=(20,)).collect()
+    best = max(rows, key=lambda r: (r.cv_auc, -r.max_depth))
+    assert [r.chosen for r in rows] == [r is best for r in rows]
+    assert best.holdout_auc > 0.75 and all(r.holdout_auc is None for r in rows if r is not best)
