@@ -98,11 +98,11 @@ def _shingle_rows(batches):
             yield pa.RecordBatch.from_arrays([batch.column("content").take(owner), pa.array(np.concatenate(grams))], ["content", "shingle"])
 
 
-def _buckets(nodes: DataFrame, used: int, *also: str) -> DataFrame:
+def _buckets(nodes: DataFrame, used: int) -> DataFrame:
     """A row for each set and each choice of ``used`` collections, with the number of sets in the bucket; buckets of one set are left out."""
     choices = F.array(*(F.array(*map(F.lit, c)) for c in combinations(range(COLLECTIONS), used)))
     key = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda i: F.col("groups")[i])))
-    keyed = nodes.select("content", "n_shingles", *also, F.explode(key).alias("bucket"))
+    keyed = nodes.select("content", "n_shingles", F.explode(key).alias("bucket"))
     return keyed.join(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket")
 
 
@@ -113,28 +113,31 @@ def _pairs_within(members: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
-    leaders = crowded.groupBy("bucket").agg(F.max(F.struct("company", "content", "n_shingles")).alias("l")).select("bucket", F.col("l.content").alias("b"), F.col("l.n_shingles").alias("n_b"))
-    return crowded.select("bucket", F.col("content").alias("a"), F.col("n_shingles").alias("n_a")).join(leaders, "bucket").where("a != b").drop("bucket")
+    """Each set of the crowded buckets beside the leader of its fullest one.
+
+    The leader is the set with the most company in all its crowded buckets: the original of a
+    family of variants, which most of them resemble.
+    """
+    homes = crowded.groupBy("content").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("home"), F.sum("size").alias("company"), F.first("n_shingles").alias("n_a"))
+    leaders = homes.groupBy("home").agg(F.max(F.struct("company", "content", "n_a")).alias("l")).select("home", F.col("l.content").alias("b"), F.col("l.n_a").alias("n_b"))
+    return homes.select("home", F.col("content").alias("a"), "n_a").join(leaders, "home").where("a != b").drop("home")
 
 
-def _candidates(nodes: DataFrame, members: DataFrame, sets: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
-    """Pairs of sets that share a bucket in some table, and the shingles of the sets in crowded buckets.
+def _near_links(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> tuple[DataFrame, DataFrame]:
+    """Links between sets that share a bucket, and the contents of the sets in crowded buckets.
 
-    In a bucket of up to SMALL_BUCKET sets, every pair is a candidate.  In a crowded one, each
-    set is compared with the bucket's most typical set, the one whose shingles are the most
-    common among crowded sets: the original of a family of variants.  Crowded sets are also
-    dealt into finer buckets, keyed by three collections, and every pair of the small ones
-    is a candidate too.  What these pairs leave apart is for ``_pairs_across`` to settle.
+    In a bucket of up to SMALL_BUCKET sets, every pair is compared.  In a crowded one, each set
+    is compared with a leader first.  Only those that no link has reached yet are dealt into
+    finer buckets, keyed by three collections, where again every pair of the small ones is
+    compared.  What these pairs leave apart is for ``_pairs_across`` to settle.
     """
     crowded = members.where(F.col("size") > SMALL_BUCKET)
+    links = stages.keep(_links(_pairs_within(members).unionByName(_pairs_with_leaders(crowded)), sets, percent, stages), "links")
     names = stages.keep(crowded.select("content").distinct(), "crowded")
-    shingles = sets.join(names, "content").mapInArrow(_shingle_rows, "content long, shingle long")
-    shingles = stages.keep(shingles, "shingles")
-    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
-    company = stages.keep(shingles.join(common, "shingle").groupBy("content").agg(F.avg("documents").alias("company")), "company")
-    finer = stages.keep(_buckets(nodes.join(company, "content"), 3), "finer")
-    pairs = _pairs_within(members).unionByName(_pairs_with_leaders(crowded.join(company, "content")))
-    return pairs.unionByName(_pairs_within(finer)), shingles
+    reached = links.select(F.explode(F.array("a", "b")).alias("content"))
+    apart = nodes.join(names, "content", "left_semi").join(reached, "content", "left_anti")
+    finer = stages.keep(_buckets(apart, 3), "finer")
+    return links.unionByName(_links(_pairs_within(finer), sets, percent, stages)), names
 
 
 def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, stages: Stages) -> DataFrame:
@@ -170,8 +173,9 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> D
 
 def _groups(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
     """``node, root`` for each set that is linked to another."""
-    pairs, shingles = _candidates(nodes, members, sets, stages)
-    roots = stages.keep(components(_links(pairs, sets, percent, stages), stages), "roots")
+    links, crowded = _near_links(nodes, members, sets, percent, stages)
+    roots = stages.keep(components(links, stages), "roots")
+    shingles = stages.keep(sets.join(crowded, "content").mapInArrow(_shingle_rows, "content long, shingle long"), "shingles")
     more = _links(_pairs_across(shingles, roots, nodes, percent, stages), sets, percent, stages)
     for end in "ab":  # links between groups, named by their roots
         more = more.join(roots.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
@@ -193,6 +197,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     full sets.
 
     Documents without words (null, empty, white space only) have no shingles and stay alone.
+    A null identifier names no group that also holds others.
     Repeated rows are copies: all carry the same identifier and are kept.  Columns named as
     the new ones are replaced.
     """
@@ -203,17 +208,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     schema = StructType([StructField("id", id_type), StructField("text_key", IntegerType()), StructField("n_shingles", LongType()), StructField("content", LongType()), StructField("groups", ArrayType(LongType()))])
     signed = stages.keep(keyed.mapInArrow(_signatures(size), schema), "signatures")
     filled = signed.where("n_shingles > 0")
-    nodes = filled.groupBy("content").agg(F.first("n_shingles").alias("n_shingles"), F.first("groups").alias("groups"), F.min(F.struct("id", "text_key")).alias("head"))
+    nodes = filled.groupBy("content").agg(F.first("n_shingles").alias("n_shingles"), F.first("groups").alias("groups"), F.min(F.struct("id", "text_key")).alias("head"), F.min("id").alias("least_id"))
     nodes = stages.keep(nodes, "nodes")
     members = stages.keep(_buckets(nodes, 2), "members")
     wanted = members.select("content").distinct().join(nodes, "content").select("content", "head.id", "head.text_key").withColumnsRenamed({"id": "_id", "text_key": "_key"})
     texts = keyed.join(wanted, keyed["id"].eqNullSafe(wanted["_id"]) & (keyed["text_key"] == wanted["_key"])).select("content", "text")
     sets = stages.keep(texts.mapInArrow(_full_sets(size), "content long, shingles binary").dropDuplicates(["content"]), "sets")
     roots = _groups(nodes, members, sets, percent, stages)
-    found = nodes.join(roots.withColumnRenamed("node", "content"), "content").select("content", "root", "head.id")
+    found = nodes.join(roots.withColumnRenamed("node", "content"), "content").select("content", "root", "least_id")
     found = stages.keep(found, "found")
-    found = found.join(found.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("content", "component_id")
-    labels = nodes.select("content", F.col("head.id").alias("own")).join(found, "content", "left").select("content", F.coalesce("component_id", "own").alias("component_id"))
+    found = found.join(found.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("content", "component_id")
+    labels = nodes.select("content", F.col("least_id").alias("own")).join(found, "content", "left").select("content", F.coalesce("component_id", "own").alias("component_id"))
     labels = signed.select("id", "text_key", "n_shingles", "content").distinct().join(labels, "content", "left")
     labels = labels.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
     left = docs.drop("n_shingles", "component_id", "kept").withColumn("_own", F.hash(text))

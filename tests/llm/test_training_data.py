@@ -93,6 +93,13 @@ def test_near_duplicates(docs):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_null_identifiers_name_no_group_with_others(spark):
+    words = [f"w{k}" for k in range(100)]
+    near = " ".join([*words[:-1], "other"])
+    docs = spark.createDataFrame([(None, " ".join(words)), (5, " ".join(words)), (7, near), (None, "alone here")], "doc_id long, text string")
+    assert rows(near_duplicate_groups(docs), "doc_id", "component_id", "kept") == sorted([(None, 5, False), (5, 5, True), (7, 5, False), (None, None, True)], key=str)
+
+
 def test_near_duplicates_in_crowded_buckets(spark, monkeypatch):
     """Chains of variants, each similar to its neighbours only, and a family just below the limit."""
     from tabprep.llm import near_duplicates
