@@ -48,8 +48,8 @@ def quality_rules(docs: DataFrame, text_column: str = "text", min_words: int = 5
     Every line is judged first.  It fails if it holds no end of a sentence, is a menu
     (three or more separators, one for each three words), is decorated with runs of marks on
     a third of its words, or is a short line of page boilerplate.  ``kept_text`` is the text
-    without its failed lines.  A document is kept if that text holds ``min_kept_percent`` of
-    the characters and passes the base rules: at least ``min_words`` words, and at most
+    without its failed lines.  A document is kept if it passes the base rules, and that text holds ``min_kept_percent`` of
+    the characters and passes them too: at least ``min_words`` words, and at most
     ``max_repeat_percent`` of them in three-word windows that are found twice or more.
 
     The base counts and ``base_failed`` tell the same of the whole text.  ``n_dup_lines``
@@ -87,7 +87,8 @@ def quality_rules(docs: DataFrame, text_column: str = "text", min_words: int = 5
     out = _with_row(out, {"_n_left": F.when(cut, n_left).otherwise(F.col("n_words")), "_n_repeat_left": F.when(cut, n_repeat_left).otherwise(F.col("n_repeat_words"))})
     failed = lambda n, repeated: (F.col(n) < min_words) | (100 * F.col(repeated) > max_repeat_percent * F.col(n))
     kept = ~failed("_n_left", "_n_repeat_left") & (100 * F.col("kept_chars") >= min_kept_percent * F.col("line_chars"))
-    out = out.withColumns({"base_failed": failed("n_words", "n_repeat_words"), "kept": kept})
+    base_failed = failed("n_words", "n_repeat_words")
+    out = out.withColumns({"base_failed": base_failed, "kept": kept & ~base_failed})
     return out.drop(*(c for c in out.columns[helpers:] if c.startswith("_")))
 
 

@@ -147,6 +147,13 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert rows(judged.where("kept"), "doc_id") == [(1,)]
 
 
+def test_a_text_that_fails_the_base_rules_is_not_kept(spark):
+    """64 good words, and a menu line of repeated ones, which fails as a line."""
+    good = "\n".join(" ".join(f"word{k * n}" for n in range(1, 9)) + "." for k in (11, 13, 17, 19, 23, 29, 31, 37))
+    docs = spark.createDataFrame([(1, good + "\n" + "la " * 90), (2, good)], "doc_id long, text string")
+    assert rows(quality_rules(docs), "doc_id", "base_failed", "kept") == [(1, True, False), (2, False, True)]
+
+
 def test_failed_lines_leave_the_text(spark):
     from corpus_pipeline import keep_good_documents
 
