@@ -20,6 +20,10 @@ from tabprep.session import load_table
 COLLECTIONS, EACH = 12, 2
 #: Up to this many documents, all pairs of a bucket are compared.
 SMALL_BUCKET = 32
+#: Crowded buckets in which a set is compared with the leader.
+HOMES = 16
+#: Bits of a set's parity map, in words of 64.
+PARITY_WORDS = 32
 _KEYS = np.random.default_rng(7).integers(1, 2**63, COLLECTIONS * EACH, np.uint64)[:, None]
 
 
@@ -65,12 +69,19 @@ def _signatures(size: int):
     return run
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each bit whether an odd number of the shingles fall there."""
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((grams >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) & 1).view(np.int64)
+
+
 def _full_sets(size: int):
     def run(batches):
         for batch in batches:
             for row0, data, offsets in S.slices(batch.column("text")):
-                sets = [x.tobytes() for x in _shingle_sets(data, offsets, size)]
-                yield pa.RecordBatch.from_arrays([batch.column("content").slice(row0, len(sets)), pa.array(sets, pa.binary())], ["content", "shingles"])
+                sets = list(_shingle_sets(data, offsets, size))
+                columns = [pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([batch.column("content").slice(row0, len(sets)), *columns], ["content", "shingles", "parity"])
 
     return run
 
@@ -98,11 +109,15 @@ def _shingle_rows(batches):
             yield pa.RecordBatch.from_arrays([batch.column("content").take(owner), pa.array(np.concatenate(grams))], ["content", "shingle"])
 
 
-def _buckets(nodes: DataFrame, used: int) -> DataFrame:
-    """A row for each set and each choice of ``used`` collections, with the number of sets in the bucket; buckets of one set are left out."""
-    choices = F.array(*(F.array(*map(F.lit, c)) for c in combinations(range(COLLECTIONS), used)))
+def _keyed(nodes: DataFrame, used: int, step: int = 1) -> DataFrame:
+    """A row for each set and each ``step``-th choice of ``used`` collections, with the key of its bucket."""
+    choices = F.array(*(F.array(*map(F.lit, c)) for c in list(combinations(range(COLLECTIONS), used))[::step]))
     key = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda i: F.col("groups")[i])))
-    keyed = nodes.select("content", "n_shingles", F.explode(key).alias("bucket"))
+    return nodes.select("content", "n_shingles", F.explode(key).alias("bucket"))
+
+
+def _shared_buckets(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with the number of sets in the bucket; buckets of one set are left out."""
     return keyed.join(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket")
 
 
@@ -113,54 +128,65 @@ def _pairs_within(members: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
-    """Each set of the crowded buckets beside the leader of its fullest one.
+    """Each set of the crowded buckets beside the leaders of its fullest ones, HOMES at most.
 
-    The leader is the set with the most company in all its crowded buckets: the original of a
-    family of variants, which most of them resemble.
+    A bucket's leader is the set with the most company in all its crowded buckets: the original
+    of a family of variants, which most of them resemble.
     """
-    homes = crowded.groupBy("content").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("home"), F.sum("size").alias("company"), F.first("n_shingles").alias("n_a"))
-    leaders = homes.groupBy("home").agg(F.max(F.struct("company", "content", "n_a")).alias("l")).select("home", F.col("l.content").alias("b"), F.col("l.n_a").alias("n_b"))
-    return homes.select("home", F.col("content").alias("a"), "n_a").join(leaders, "home").where("a != b").drop("home")
+    fullest = F.slice(F.sort_array(F.collect_list(F.struct("size", "bucket")), asc=False), 1, HOMES)
+    homes = crowded.groupBy("content").agg(F.sum("size").alias("company"), F.first("n_shingles").alias("n_a"), fullest.alias("homes"))
+    homes = homes.select("company", F.col("content").alias("a"), "n_a", F.explode("homes.bucket").alias("home"))
+    leaders = homes.groupBy("home").agg(F.max(F.struct("company", "a", "n_a")).alias("l")).select("home", F.col("l.a").alias("b"), F.col("l.n_a").alias("n_b"))
+    return homes.drop("company").join(leaders, "home").where("a != b").drop("home")
 
 
 def _near_links(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> tuple[DataFrame, DataFrame]:
     """Links between sets that share a bucket, and the contents of the sets in crowded buckets.
 
-    In a bucket of up to SMALL_BUCKET sets, every pair is compared.  In a crowded one, each set
-    is compared with a leader first.  Only those that no link has reached yet are dealt into
-    finer buckets, keyed by three collections, where again every pair of the small ones is
-    compared.  What these pairs leave apart is for ``_pairs_across`` to settle.
+    In a bucket of up to SMALL_BUCKET sets, every pair is compared; in a crowded one, each set
+    is compared with its leader.  Sets that no link has reached yet are dealt into finer
+    buckets, keyed by three collections, and compared in the same way.  What these pairs leave
+    apart is for ``_pairs_across`` to settle.
     """
-    crowded = members.where(F.col("size") > SMALL_BUCKET)
-    links = stages.keep(_links(_pairs_within(members).unionByName(_pairs_with_leaders(crowded)), sets, percent, stages), "links")
-    names = stages.keep(crowded.select("content").distinct(), "crowded")
+
+    def compared(buckets, name):
+        crowded = buckets.where(F.col("size") > SMALL_BUCKET)
+        return stages.keep(_links(_pairs_within(buckets).unionByName(_pairs_with_leaders(crowded)), sets, percent, stages), name)
+
+    links = compared(members, "links")
+    crowded = stages.keep(members.where(F.col("size") > SMALL_BUCKET).select("content").distinct(), "crowded")
     reached = links.select(F.explode(F.array("a", "b")).alias("content"))
-    apart = nodes.join(names, "content", "left_semi").join(reached, "content", "left_anti")
-    finer = stages.keep(_buckets(apart, 3), "finer")
-    return links.unionByName(_links(_pairs_within(finer), sets, percent, stages)), names
+    apart = nodes.join(crowded, "content", "left_semi").join(reached, "content", "left_anti")
+    finer = _shared_buckets(stages.keep(_keyed(apart, 3, step=4), "finer"))
+    return links.unionByName(compared(finer, "finer-links")), crowded
 
 
-def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, stages: Stages) -> DataFrame:
+def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
     """Pairs of crowded sets in different groups, with every pair that is similar enough.
 
     Sets of different groups have only *mixed* shingles in common, those of several groups, so
     a set with too few of them is settled.  In one order for all sets, rare shingles first, the
     first shingle that two similar sets share stands so early in both that enough others can
     follow it.  Only such early shingles are joined, and of each shingle's largest group only
-    with the sets of other groups: a group that holds together adds no pairs.
+    with the sets of other groups: a group that holds together adds no pairs.  A parity map
+    tells for each bit whether an odd number of the set's shingles fall there.  Two maps differ
+    in no more bits than their sets in shingles, so a look at the maps ends most pairs of a
+    family just below the limit, before their sets are fetched.
     """
     owned = shingles.join(roots.withColumnRenamed("node", "content"), "content", "left").select("content", "shingle", F.coalesce("root", "content").alias("group"))
     mixed = owned.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     mixed = stages.keep(owned.join(mixed.select("shingle", "documents"), "shingle"), "mixed")
-    enough = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("n_mixed")).join(nodes.select("content", "n_shingles"), "content").where(f"100 * n_mixed >= {percent} * n_shingles")
+    enough = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("n_mixed")).join(nodes.select("content", "n_shingles"), "content").where(f"100 * n_mixed >= {percent} * n_shingles").join(sets.select("content", "parity"), "content")
     place = F.row_number().over(Window.partitionBy("content").orderBy("documents", "shingle"))
     early = mixed.join(enough, "content").withColumn("place", place).where(f"100 * (n_mixed - place + 1) >= {percent} * n_shingles")
-    early = stages.keep(early.select("shingle", "content", "n_shingles", "group", (F.col("n_mixed") - F.col("place") + 1).alias("left")), "early")
+    early = stages.keep(early.select("shingle", "content", "n_shingles", "parity", "group", (F.col("n_mixed") - F.col("place") + 1).alias("left")), "early")
     groups = early.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
     largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("l"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("l.group").alias("largest"))
-    a, b = (early.select("shingle", F.col("content").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"), F.col("left").alias(f"left_{x}")) for x in "ab")
+    a, b = (early.select("shingle", F.col("content").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"), F.col("left").alias(f"left_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
     enough_left = f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)"  # as many as similar sets of these sizes share
-    return a.join(largest, "shingle").where("group_a != largest").join(b, "shingle").where("group_a != group_b").where(enough_left).select("a", "n_a", "b", "n_b")
+    differ = " + ".join(f"bit_count(parity_a[{k}] ^ parity_b[{k}])" for k in range(PARITY_WORDS))  # no more than the shingles that only one of them has
+    near = f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
+    return a.join(largest, "shingle").where("group_a != largest").join(b, "shingle").where("group_a != group_b").where(enough_left).where(near).select("a", "n_a", "b", "n_b")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
@@ -176,7 +202,7 @@ def _groups(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int,
     links, crowded = _near_links(nodes, members, sets, percent, stages)
     roots = stages.keep(components(links, stages), "roots")
     shingles = stages.keep(sets.join(crowded, "content").mapInArrow(_shingle_rows, "content long, shingle long"), "shingles")
-    more = _links(_pairs_across(shingles, roots, nodes, percent, stages), sets, percent, stages)
+    more = _links(_pairs_across(shingles, roots, nodes, sets, percent, stages), sets, percent, stages)
     for end in "ab":  # links between groups, named by their roots
         more = more.join(roots.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
     joined = stages.keep(components(more, stages), "joined-roots").select(F.col("node").alias("root"), F.col("root").alias("joined"))
@@ -210,10 +236,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     filled = signed.where("n_shingles > 0")
     nodes = filled.groupBy("content").agg(F.first("n_shingles").alias("n_shingles"), F.first("groups").alias("groups"), F.min(F.struct("id", "text_key")).alias("head"), F.min("id").alias("least_id"))
     nodes = stages.keep(nodes, "nodes")
-    members = stages.keep(_buckets(nodes, 2), "members")
+    members = stages.keep(_shared_buckets(_keyed(nodes, 2)), "members")
     wanted = members.select("content").distinct().join(nodes, "content").select("content", "head.id", "head.text_key").withColumnsRenamed({"id": "_id", "text_key": "_key"})
     texts = keyed.join(wanted, keyed["id"].eqNullSafe(wanted["_id"]) & (keyed["text_key"] == wanted["_key"])).select("content", "text")
-    sets = stages.keep(texts.mapInArrow(_full_sets(size), "content long, shingles binary").dropDuplicates(["content"]), "sets")
+    sets = stages.keep(texts.mapInArrow(_full_sets(size), "content long, shingles binary, parity array<bigint>").dropDuplicates(["content"]), "sets")
     roots = _groups(nodes, members, sets, percent, stages)
     found = nodes.join(roots.withColumnRenamed("node", "content"), "content").select("content", "root", "least_id")
     found = stages.keep(found, "found")
