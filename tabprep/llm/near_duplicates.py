@@ -161,32 +161,44 @@ def _near_links(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent:
     return links.unionByName(compared(finer, "finer-links")), crowded
 
 
-def _pairs_across(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
-    """Pairs of crowded sets in different groups, with every pair that is similar enough.
+def _early_shingles(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
+    """The shingles by which crowded sets of different groups can be found to be similar.
 
     Sets of different groups have only *mixed* shingles in common, those of several groups, so
     a set with too few of them is settled.  In one order for all sets, rare shingles first, the
     first shingle that two similar sets share stands so early in both that enough others can
-    follow it.  Only such early shingles are joined, and of each shingle's largest group only
-    with the sets of other groups: a group that holds together adds no pairs.  A parity map
-    tells for each bit whether an odd number of the set's shingles fall there.  Two maps differ
-    in no more bits than their sets in shingles, so a look at the maps ends most pairs of a
-    family just below the limit, before their sets are fetched.
+    follow it (``left``, with itself).
     """
     owned = shingles.join(roots.withColumnRenamed("node", "content"), "content", "left").select("content", "shingle", F.coalesce("root", "content").alias("group"))
     mixed = owned.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    mixed = stages.keep(owned.join(mixed.select("shingle", "documents"), "shingle"), "mixed")
+    mixed = stages.keep(owned.join(mixed.select("shingle", "documents"), "shingle").drop("group"), "mixed")
     enough = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("n_mixed")).join(nodes.select("content", "n_shingles"), "content").where(f"100 * n_mixed >= {percent} * n_shingles").join(sets.select("content", "parity"), "content")
     place = F.row_number().over(Window.partitionBy("content").orderBy("documents", "shingle"))
     early = mixed.join(enough, "content").withColumn("place", place).where(f"100 * (n_mixed - place + 1) >= {percent} * n_shingles")
-    early = stages.keep(early.select("shingle", "content", "n_shingles", "parity", "group", (F.col("n_mixed") - F.col("place") + 1).alias("left")), "early")
-    groups = early.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("l"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("l.group").alias("largest"))
-    a, b = (early.select("shingle", F.col("content").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}"), F.col("left").alias(f"left_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    return stages.keep(early.select("shingle", "content", "n_shingles", "parity", (F.col("n_mixed") - F.col("place") + 1).alias("left")), "early")
+
+
+def _pairs_across(early: DataFrame, roots: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
+    """Pairs of sets in different groups that share an early shingle, with every pair that is similar enough.
+
+    Of each shingle's largest group, sets are paired only with those of other groups: a group
+    that holds together adds no pairs.  With ``leaders_only``, one set of the largest group
+    stands for all, which joins most groups before their sets are compared one by one.
+
+    A parity map tells for each bit whether an odd number of the set's shingles fall there.
+    Two maps differ in no more bits than their sets in shingles, so a look at the maps ends most
+    pairs of a family just below the limit, before their sets are fetched.
+    """
+    early = early.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("group", F.coalesce("root", "content")).drop("root")
+    groups = early.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("left", "content", "n_shingles", "parity", "group")).alias("leader"))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group", "leader")).alias("l"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", F.col("l.group").alias("largest"), "l.leader")
+    side = lambda df, x: df.select("shingle", F.col("content").alias(x), *(F.col(c).alias(f"{n}_{x}") for c, n in (("n_shingles", "n"), ("group", "group"), ("left", "left"), ("parity", "parity"))))
+    others = side(early, "a").join(largest.select("shingle", "largest"), "shingle").where("group_a != largest")
+    partners = side(largest.select("shingle", "leader.*") if leaders_only else early, "b")
     enough_left = f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)"  # as many as similar sets of these sizes share
     differ = " + ".join(f"bit_count(parity_a[{k}] ^ parity_b[{k}])" for k in range(PARITY_WORDS))  # no more than the shingles that only one of them has
     near = f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
-    return a.join(largest, "shingle").where("group_a != largest").join(b, "shingle").where("group_a != group_b").where(enough_left).where(near).select("a", "n_a", "b", "n_b")
+    return others.join(partners, "shingle").where("group_a != group_b").where(enough_left).where(near).select("a", "n_a", "b", "n_b")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
@@ -197,17 +209,24 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> D
     return compared.mapInArrow(_similar(percent), "a long, b long")
 
 
+def _join_groups(roots: DataFrame, links: DataFrame, stages: Stages) -> DataFrame:
+    """``roots`` after ``links`` between sets of different groups."""
+    for end in "ab":  # links between groups, named by their roots
+        links = links.join(roots.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = stages.keep(components(links, stages), "joined-roots").select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    known = roots.unionByName(joined.select(F.col("root").alias("node"), "root")).distinct()
+    return stages.keep(known.join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root")), "roots")
+
+
 def _groups(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
     """``node, root`` for each set that is linked to another."""
     links, crowded = _near_links(nodes, members, sets, percent, stages)
     roots = stages.keep(components(links, stages), "roots")
     shingles = stages.keep(sets.join(crowded, "content").mapInArrow(_shingle_rows, "content long, shingle long"), "shingles")
-    more = _links(_pairs_across(shingles, roots, nodes, sets, percent, stages), sets, percent, stages)
-    for end in "ab":  # links between groups, named by their roots
-        more = more.join(roots.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    joined = stages.keep(components(more, stages), "joined-roots").select(F.col("node").alias("root"), F.col("root").alias("joined"))
-    known = roots.unionByName(joined.select(F.col("root").alias("node"), "root")).distinct()
-    return known.join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root"))
+    early = _early_shingles(shingles, roots, nodes, sets, percent, stages)
+    for leaders_only in (True, False):
+        roots = _join_groups(roots, _links(_pairs_across(early, roots, percent, leaders_only), sets, percent, stages), stages)
+    return roots
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, size: int = 5) -> DataFrame:
