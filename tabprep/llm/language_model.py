@@ -21,6 +21,8 @@ SLOT_BITS = 18
 #: Low bits of a word's identifier that stand for its last three bytes.
 _ENDING = np.uint64((1 << 12) - 1)
 _BLOCKS = 128
+#: Tokens whose class probabilities are computed at once: they fit into a core's cache.
+_STEP = 2048
 END = 0x2545F4914F6CD000
 
 
@@ -98,14 +100,18 @@ class Model:
         keys = (S.pair(before(endings, a), before(classes, b)) for a, b in FEATURES)
         return [((x >> np.uint64(20)) % np.uint64(self.rows)).astype(np.int64) + k * self.rows for k, x in enumerate(keys)]
 
-    def odds(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Softmax numerators over the classes for each token, and their sum."""
-        x = self.weights[rows[0]]
-        for more in rows[1:]:
-            x += self.weights[more]
-        x += self.prior
-        np.exp(x, out=x)
-        return x, x @ np.ones(CLASSES, np.float32)
+    def probabilities(self, features: list[np.ndarray]):
+        """Yield ``(span, features, p)`` for runs of tokens; ``p`` is the softmax over the classes for each one."""
+        for at in range(0, len(features[0]), _STEP):
+            span = slice(at, at + _STEP)
+            own = [rows[span] for rows in features]
+            x = self.weights[own[0]]
+            for rows in own[1:]:
+                x += self.weights[rows]
+            x += self.prior
+            np.exp(x, out=x)
+            x /= (x @ np.ones(CLASSES, np.float32))[:, None]
+            yield span, own, x
 
 
 def _observed(model: Model, ids: np.ndarray, borders: np.ndarray, sums: np.ndarray) -> None:
@@ -117,14 +123,12 @@ def _observed(model: Model, ids: np.ndarray, borders: np.ndarray, sums: np.ndarr
 
 def _expected(model: Model, ids: np.ndarray, borders: np.ndarray, sums: np.ndarray) -> None:
     """Add the class probabilities that the model gives after each feature."""
-    features = model.features(ids, model.classes(ids), borders)
-    p, total = model.odds(features)
-    p /= total[:, None]
-    for rows in features:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        heads = np.flatnonzero(np.diff(rows, prepend=-1))
-        sums[rows[heads]] += np.add.reduceat(p[order], heads, axis=0)
+    for _, features, p in model.probabilities(model.features(ids, model.classes(ids), borders)):
+        for rows in features:
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            heads = np.flatnonzero(np.diff(rows, prepend=-1))
+            sums[rows[heads]] += np.add.reduceat(p[order], heads, axis=0)
 
 
 def _sums(model: Model, add):
@@ -186,8 +190,7 @@ def _score(model: Model, class_cost: np.ndarray):
         for batch in batches:
             for row0, ids, borders in _token_slices(batch):
                 classes = model.classes(ids)
-                x, total = model.odds(model.features(ids, classes, borders))
-                p = x[np.arange(len(ids)), classes] / total
+                p = np.concatenate([x[np.arange(len(x)), classes[span]] for span, _, x in model.probabilities(model.features(ids, classes, borders))])
                 slot = model.slots(ids)
                 common = model.tokens[slot] == ids
                 logs = np.where(common, log_counts[slot], 0.0)
