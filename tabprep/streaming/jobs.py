@@ -9,11 +9,17 @@ from pyspark.sql.types import StructType
 from tabprep.functions import split_on_space
 
 
-def _file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """Parquet files of ``source_dir`` as a stream, oldest first, ``files_per_batch`` per batch."""
+#: Bytes of waiting files that one batch takes where their number is not given.
+BATCH_BYTES = 512 << 20
+
+
+def _file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Parquet files of ``source_dir`` as a stream, oldest first, ``files_per_batch`` per batch;
+    with None as many as ``BATCH_BYTES`` hold, so that many small files cost few batches."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(source_dir)
     )
@@ -26,7 +32,7 @@ def ingest_distinct_rows(
     key_cols: list[str],
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Append rows not seen before (equal in ``key_cols``, NULLs equal) to a Parquet table
     as each file arrives, and return the table.
@@ -34,7 +40,7 @@ def ingest_distinct_rows(
     Deduplication state is keyed by ``key_cols`` and spread over the shuffle partitions;
     the file sink commits each batch once, so a restart on the same checkpoint resumes
     after the last completed file.  Because files are read oldest first, the copy kept
-    for a repeated row is the one of the earliest file.
+    for a repeated row is the one of the earliest file; among the files of one batch it may be any.
     """
     stream = _file_stream(spark, source_dir, schema, files_per_batch).dropDuplicates(key_cols)
     query = (
@@ -65,7 +71,7 @@ def running_group_summary(
     aggregates: list,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain per-group aggregates over the distinct rows (by ``key_cols``) of arriving
     files; after every batch the complete result replaces the Parquet table at
@@ -83,7 +89,7 @@ def running_group_summary(
     return spark.read.parquet(table_dir)
 
 
-def carrier_month_delays(spark, source_dir, schema, table_dir, checkpoint_dir, files_per_batch: int = 1) -> DataFrame:
+def carrier_month_delays(spark, source_dir, schema, table_dir, checkpoint_dir, files_per_batch: int | None = None) -> DataFrame:
     """Distinct legs (all columns but the file name) per carrier and month, cancelled
     legs and mean arrival delay, kept up to date as on-time files arrive."""
     keys = [f.name for f in schema.fields if f.name != "source_file"]
@@ -105,7 +111,7 @@ def carrier_month_delays(spark, source_dir, schema, table_dir, checkpoint_dir, f
     return out.select("Reporting_Airline", "Month", "legs", "cancelled", "mean_arr_delay")
 
 
-def distinct_legs(spark, source_dir, schema, table_dir, checkpoint_dir, files_per_batch: int = 1) -> DataFrame:
+def distinct_legs(spark, source_dir, schema, table_dir, checkpoint_dir, files_per_batch: int | None = 1) -> DataFrame:
     """One row per distinct leg (all columns but the file name), from the earliest file."""
     keys = [f.name for f in schema.fields if f.name != "source_file"]
     return ingest_distinct_rows(spark, source_dir, schema, keys, table_dir, checkpoint_dir, files_per_batch).select(
@@ -114,7 +120,7 @@ def distinct_legs(spark, source_dir, schema, table_dir, checkpoint_dir, files_pe
 
 
 def word_counts(
-    spark, source_dir, schema, table_dir, checkpoint_dir, value: str = "value", min_count: int = 3, files_per_batch: int = 1
+    spark, source_dir, schema, table_dir, checkpoint_dir, value: str = "value", min_count: int = 3, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running token counts over arriving text-line files; the table holds the words
     whose count has reached ``min_count``, rewritten after every batch."""

@@ -70,3 +70,14 @@ def test_carrier_delays_and_word_counts_match_batch(spark, sf001, tmp_path):
     streamed = jobs.word_counts(spark, str(words_in), corpus.schema, str(tmp_path / "t2"), str(tmp_path / "c2"))
     batch = token_counts(corpus)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_many_small_files_take_few_batches(spark, tmp_path):
+    lines = spark.createDataFrame([(f"w{i % 3} x",) for i in range(12)], "value string")
+    landing = tmp_path / "many"
+    landing.mkdir()
+    for i in range(12):
+        _land(spark, lines.limit(i + 1), str(landing), "f", i)
+    got = jobs.word_counts(spark, str(landing), lines.schema, str(tmp_path / "t"), str(tmp_path / "c"))
+    assert {r["word"]: r["count"] for r in got.collect()}["x"] == 78
+    assert len([p for p in os.listdir(tmp_path / "c" / "commits") if p.isdigit()]) == 1
