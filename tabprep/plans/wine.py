@@ -160,11 +160,14 @@ def noisy_accuracy(model, test: DataFrame, feature_cols: list[str], trials: int,
     from tabprep.functions import standard_normal
     from tabprep.operators import models
 
-    keyed = test.withColumn("__row", F.monotonically_increasing_id())
+    # The repeated rows are many times the stored ones, whose few files would leave them to few tasks.
+    spread = int(test.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = test.withColumn("__row", F.monotonically_increasing_id()).repartition(spread, "__row")
     repeated = keyed.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    noised = repeated.withColumns(
-        {c: F.col(c).cast("double") + F.lit(sd) * standard_normal(["__row", "trial"], seed, c) for c in feature_cols}
-    )
+    # One expression draws for all features: a projection with a formula for each is too long for the JVM to compile.
+    draws = F.transform(F.array(*map(F.lit, feature_cols)), lambda c: standard_normal(["__row", "trial"], seed, c))
+    drawn = repeated.withColumn("__noise", draws)
+    noised = drawn.withColumns({c: F.col(c).cast("double") + F.lit(sd) * F.col("__noise")[i] for i, c in enumerate(feature_cols)})
     scored = model.transform(models.as_doubles(noised, feature_cols))
     return scored.groupBy("trial").agg(F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0)).alias("accuracy"))
 
