@@ -8,7 +8,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -54,25 +54,33 @@ def positive_probability(scored: DataFrame, col: str = "probability") -> DataFra
     return scored.withColumn("p1", vector_to_array(F.col(col))[1])
 
 
+def fourier_batch(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> pa.ListArray:
+    """sqrt(2 / D) cos(w x + b) for each row of ``x``, computed in the memory of the result."""
+    z = x @ w.T
+    z += b
+    np.cos(z, out=z)
+    z *= math.sqrt(2.0 / len(w))
+    return pa.ListArray.from_arrays(np.arange(0, z.size + 1, len(w), dtype="int32"), z.ravel())
+
+
 def rff_features(df: DataFrame, feature_cols: list[str], gamma: float, components: int, seed: int, out: str = "rff") -> DataFrame:
     """Add random Fourier features approximating exp(-gamma |x - y|^2) (Rahimi and Recht
     2007) as the vector column ``out``: z_j = sqrt(2 / D) cos(w_j . x + b_j) with
     w_j ~ N(0, 2 gamma I) and b_j ~ U(0, 2 pi).
 
     The D x d projection is drawn on the driver from the seed (its size depends only on
-    the parameters) and applied per Arrow batch as one matrix product in a pandas UDF.
+    the parameters) and applied per Arrow batch as one matrix product.  The batch's values are computed in
+    place and handed on without copies, so a worker holds them once.
     """
     from pyspark.ml.functions import array_to_vector
 
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(feature_cols)))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    scale = math.sqrt(2.0 / components)
 
-    @F.pandas_udf("array<double>")
-    def project(x: pd.DataFrame) -> pd.Series:
-        z = scale * np.cos(x.to_numpy(dtype="float64") @ w.T + b)
-        return pd.Series(list(z))
+    @F.arrow_udf("array<double>")
+    def project(x: pa.Array) -> pa.Array:
+        return fourier_batch(np.column_stack([c.to_numpy(zero_copy_only=False) for c in x.flatten()]), w, b)
 
     packed = F.struct(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(feature_cols)])
     return df.withColumn(out, array_to_vector(project(packed)))
