@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -115,6 +116,27 @@ def fold_metrics(df: DataFrame, fold_col: str, k: int, feature_cols: list[str],
         return list(pool.map(one, range(k)))
 
 
+def fold_accuracies(estimators: list, rows: DataFrame, label: str, folds: int, seed: int, parallelism: int = 6) -> list[float]:
+    """Mean accuracy of each estimator over random folds of ``rows``, the folds of ``CrossValidator``.
+
+    All fits share one pool, whatever their estimator and fold, the last estimators first: boosted
+    trees are a long chain of short jobs, and only other fits can use the cores that it leaves idle.
+    """
+    drawn = rows.select("*", F.rand(seed).alias("__draw")).persist()
+    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
+
+    def one(job):
+        estimator, fold = job
+        held_out = (F.col("__draw") >= fold / folds) & (F.col("__draw") < (fold + 1) / folds)
+        return evaluator.evaluate(estimator.fit(drawn.where(~held_out)).transform(drawn.where(held_out)))
+
+    jobs = [(estimator, fold) for estimator in reversed(estimators) for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = list(pool.map(one, jobs))
+    drawn.unpersist()
+    return [sum(found[i : i + folds]) / folds for i in range(0, len(found), folds)][::-1]
+
+
 class _HasCodes(Params):
     codes = Param(Params._dummy(), "codes", "folder of the stored codes: column, value, code", typeConverter=TypeConverters.toString)
 

@@ -5,11 +5,10 @@ exams, and a comparison of cleaning branches."""
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,22 +126,6 @@ def cross_validate(spark, data_dir, k: int = 5, seed: int = HOLDOUT_SEED):
     return spark.createDataFrame(out, "metric string, mean double, std double, folds int")
 
 
-def _tuned(estimator, grid_param, values, train, cols, folds, seed):
-    pipe = models.Pipeline(stages=[models.assembler(cols), estimator.setFeaturesCol("features").setLabelCol(LABEL)])
-    grid = ParamGridBuilder().addGrid(grid_param, values).build()
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
-        numFolds=folds,
-        seed=seed,
-        parallelism=6,
-    )
-    fitted = cv.fit(train)
-    best = max(range(len(values)), key=lambda i: (fitted.avgMetrics[i], -i))
-    return fitted.bestModel, f"{grid_param.name}={values[best]}"
-
-
 def enrich_and_classify(spark, data_dir, folds: int = 5, seed: int = HOLDOUT_SEED):
     """Spark-preset cleaning, smoke replaced by the two page-derived sources, complete
     rows only; 90/10 split; 5-fold accuracy tuning of logistic regression (regParam),
@@ -153,21 +136,28 @@ def enrich_and_classify(spark, data_dir, folds: int = 5, seed: int = HOLDOUT_SEE
     cleaned = heart._rule_clean_spark(enriched, keep=("exam_id", "smoke_source1", "smoke_source2")).drop("smoke")
     cols = [c for c in cleaned.columns if c not in ("exam_id", LABEL)]
     rows = models.as_doubles(cleaned.dropna(), cols).withColumn(LABEL, F.col(LABEL).cast("double"))
-    train, test = _split(rows, 0.1)
-    train = train.persist()
+    train, test = _split(models.assembler(cols).transform(rows), 0.1)
     specs = [
-        ("logistic_regression", LogisticRegression(maxIter=100), "regParam", [0.1, 0.01]),
-        ("random_forest", RandomForestClassifier(seed=seed), "numTrees", [10, 20]),
-        ("gradient_boosting", GBTClassifier(seed=seed), "maxDepth", [5, 10]),
+        ("logistic_regression", LogisticRegression(labelCol=LABEL, maxIter=100), "regParam", [0.1, 0.01]),
+        ("random_forest", RandomForestClassifier(labelCol=LABEL, seed=seed), "numTrees", [10, 20]),
+        ("gradient_boosting", GBTClassifier(labelCol=LABEL, seed=seed), "maxDepth", [5, 10]),
     ]
-    frames = []
-    for name, est, param, values in specs:
-        model, setting = _tuned(est, est.getParam(param), values, train, cols, folds, seed)
-        scored = model.transform(test).select(F.col(LABEL).cast("int").alias("label"), F.col("prediction").cast("int"))
+    settings = [(name, f"{param}={value}", est.copy({est.getParam(param): value})) for name, est, param, values in specs for value in values]
+    accuracies = models.fold_accuracies([est for _, _, est in settings], train.select("features", LABEL), LABEL, folds, seed)
+    best = {}  # of equal settings the first
+    for setting, accuracy in zip(settings, accuracies):
+        if setting[0] not in best or accuracy > best[setting[0]][0]:
+            best[setting[0]] = (accuracy, setting)
+
+    def holdout_metrics(setting):
+        name, chosen, est = setting
+        scored = est.fit(train).transform(test).select(F.col(LABEL).cast("int").alias("label"), F.col("prediction").cast("int"))
         m = evaluation.weighted_metrics(scored)
-        frames.append(m.select(F.lit(name).alias("model"), F.lit(setting).alias("chosen_setting"), "accuracy",
-                               "weighted_precision", "weighted_recall", "weighted_f1"))
-    return relational.union_all_by_name(frames)
+        return m.select(F.lit(name).alias("model"), F.lit(chosen).alias("chosen_setting"), "accuracy",
+                        "weighted_precision", "weighted_recall", "weighted_f1")
+
+    with ThreadPoolExecutor(max_workers=len(best)) as pool:
+        return relational.union_all_by_name(list(pool.map(holdout_metrics, (setting for _, setting in best.values()))))
 
 
 def branch_and_compare(spark, data_dir, test_fraction: float = 0.2, seed: int = HOLDOUT_SEED):
