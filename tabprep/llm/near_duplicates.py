@@ -109,9 +109,9 @@ def _shingle_rows(batches):
             yield pa.RecordBatch.from_arrays([batch.column("content").take(owner), pa.array(np.concatenate(grams))], ["content", "shingle"])
 
 
-def _keyed(nodes: DataFrame, used: int, step: int = 1) -> DataFrame:
-    """A row for each set and each ``step``-th choice of ``used`` collections, with the key of its bucket."""
-    choices = F.array(*(F.array(*map(F.lit, c)) for c in list(combinations(range(COLLECTIONS), used))[::step]))
+def _keyed(nodes: DataFrame) -> DataFrame:
+    """A row for each set and each pair of collections, with the key of its bucket."""
+    choices = F.array(*(F.array(*map(F.lit, c)) for c in combinations(range(COLLECTIONS), 2)))
     key = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda i: F.col("groups")[i])))
     return nodes.select("content", "n_shingles", F.explode(key).alias("bucket"))
 
@@ -140,25 +140,15 @@ def _pairs_with_leaders(crowded: DataFrame) -> DataFrame:
     return homes.drop("company").join(leaders, "home").where("a != b").drop("home")
 
 
-def _near_links(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> tuple[DataFrame, DataFrame]:
+def _near_links(members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> tuple[DataFrame, DataFrame]:
     """Links between sets that share a bucket, and the contents of the sets in crowded buckets.
 
     In a bucket of up to SMALL_BUCKET sets, every pair is compared; in a crowded one, each set
-    is compared with its leader.  Sets that no link has reached yet are dealt into finer
-    buckets, keyed by three collections, and compared in the same way.  What these pairs leave
-    apart is for ``_pairs_across`` to settle.
+    is compared with its leader.  What these pairs leave apart is for ``_pairs_across`` to settle.
     """
-
-    def compared(buckets, name):
-        crowded = buckets.where(F.col("size") > SMALL_BUCKET)
-        return stages.keep(_links(_pairs_within(buckets).unionByName(_pairs_with_leaders(crowded)), sets, percent, stages), name)
-
-    links = compared(members, "links")
-    crowded = stages.keep(members.where(F.col("size") > SMALL_BUCKET).select("content").distinct(), "crowded")
-    reached = links.select(F.explode(F.array("a", "b")).alias("content"))
-    apart = nodes.join(crowded, "content", "left_semi").join(reached, "content", "left_anti")
-    finer = _shared_buckets(stages.keep(_keyed(apart, 3, step=4), "finer"))
-    return links.unionByName(compared(finer, "finer-links")), crowded
+    crowded = members.where(F.col("size") > SMALL_BUCKET)
+    links = stages.keep(_links(_pairs_within(members).unionByName(_pairs_with_leaders(crowded)), sets, percent, stages), "links")
+    return links, stages.keep(crowded.select("content").distinct(), "crowded")
 
 
 def _early_shingles(shingles: DataFrame, roots: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
@@ -220,7 +210,7 @@ def _join_groups(roots: DataFrame, links: DataFrame, stages: Stages) -> DataFram
 
 def _groups(nodes: DataFrame, members: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
     """``node, root`` for each set that is linked to another."""
-    links, crowded = _near_links(nodes, members, sets, percent, stages)
+    links, crowded = _near_links(members, sets, percent, stages)
     roots = stages.keep(components(links, stages), "roots")
     shingles = stages.keep(sets.join(crowded, "content").mapInArrow(_shingle_rows, "content long, shingle long"), "shingles")
     early = _early_shingles(shingles, roots, nodes, sets, percent, stages)
@@ -255,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     filled = signed.where("n_shingles > 0")
     nodes = filled.groupBy("content").agg(F.first("n_shingles").alias("n_shingles"), F.first("groups").alias("groups"), F.min(F.struct("id", "text_key")).alias("head"), F.min("id").alias("least_id"))
     nodes = stages.keep(nodes, "nodes")
-    members = stages.keep(_shared_buckets(_keyed(nodes, 2)), "members")
+    members = stages.keep(_shared_buckets(_keyed(nodes)), "members")
     wanted = members.select("content").distinct().join(nodes, "content").select("content", "head.id", "head.text_key").withColumnsRenamed({"id": "_id", "text_key": "_key"})
     texts = keyed.join(wanted, keyed["id"].eqNullSafe(wanted["_id"]) & (keyed["text_key"] == wanted["_key"])).select("content", "text")
     sets = stages.keep(texts.mapInArrow(_full_sets(size), "content long, shingles binary, parity array<bigint>").dropDuplicates(["content"]), "sets")

@@ -130,6 +130,19 @@ def test_near_duplicates_in_crowded_buckets(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
 
 
+def test_sets_are_dealt_into_buckets_once(spark, monkeypatch):
+    """A family just below the limit, invented for the test, adds no bucket keys to those of its sets."""
+    from tabprep.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
+    dealt, deal = [], near_duplicates._keyed
+    monkeypatch.setattr(near_duplicates, "_keyed", lambda *a, **k: dealt.append(deal(*a, **k)) or dealt[-1])
+    texts = [" ".join(f"y{k}" if at in (20, 50, 80) else f"w{at}" for at in range(120)) for k in range(12)]
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: k for k in range(12)}
+    assert sum(keys.count() for keys in dealt) == 12 * 66
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     expected = []
     for i, t in made_up_texts():
