@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 from tabprep.functions import split_on_space
 
 
-#: Bytes of waiting files that one batch takes where their number is not given.
-BATCH_BYTES = 512 << 20
+#: Bytes of waiting files that one batch takes for each shuffle partition, where the number of files is not given.
+TASK_BYTES = 8 << 20
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     """Parquet files of ``source_dir`` as a stream, oldest first, ``files_per_batch`` per batch;
-    with None as many as ``BATCH_BYTES`` hold, so that many small files cost few batches."""
-    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    with None as many as ``TASK_BYTES`` for each shuffle partition hold, so that many small files
+    cost few batches and a large backlog adds batches, not rows to a task."""
+    batch_bytes = TASK_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = ("maxBytesPerTrigger", batch_bytes) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(schema)
         .option(*limit)

@@ -81,3 +81,16 @@ def test_many_small_files_take_few_batches(spark, tmp_path):
     got = jobs.word_counts(spark, str(landing), lines.schema, str(tmp_path / "t"), str(tmp_path / "c"))
     assert {r["word"]: r["count"] for r in got.collect()}["x"] == 78
     assert len([p for p in os.listdir(tmp_path / "c" / "commits") if p.isdigit()]) == 1
+
+
+def test_a_large_backlog_takes_more_batches(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(f"w{i % 3} x",) for i in range(12)], "value string")
+    landing = tmp_path / "backlog"
+    landing.mkdir()
+    for i in range(6):
+        _land(spark, lines, str(landing), "f", i)
+    two_files = 2 * max(p.stat().st_size for p in landing.iterdir())
+    monkeypatch.setattr(jobs, "TASK_BYTES", two_files // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
+    got = jobs.word_counts(spark, str(landing), lines.schema, str(tmp_path / "t"), str(tmp_path / "c"))
+    assert {r["word"]: r["count"] for r in got.collect()} == {"x": 72, "w0": 24, "w1": 24, "w2": 24}
+    assert len([p for p in os.listdir(tmp_path / "c" / "commits") if p.isdigit()]) == 3
