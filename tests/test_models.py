@@ -4,11 +4,12 @@ import random
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tabprep.operators import evaluation, features, models
+from tabprep.plans import heart_models
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,22 @@ def test_roc_auc_agrees_with_mllib(spark, planted):
         scored.withColumn("y", F.col("y").cast("double"))
     )
     assert ours == pytest.approx(theirs, abs=1e-9)
+
+
+def test_cross_validation_computes_its_rows_once(spark, monkeypatch):
+    """Cleaning reads the whole table, so the split, the folds and the fits share one stored result of it."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        computed.add(1)
+        return float(x)
+
+    rows = spark.range(200).select(
+        F.col("id").alias("exam_id"), (F.col("id") % 2).cast("int").alias("target"), *(counted("id").alias(c) if c == "age" else ((F.col("id") % 2) * 3.0).alias(c) for c in heart_models.FEATURES)
+    )
+    monkeypatch.setattr(heart_models, "model_rows", lambda spark, data_dir: rows)
+    monkeypatch.setattr(heart_models, "GBTClassifier", lambda **settings: GBTClassifier(**settings | {"maxIter": 1}))
+    found = {r["metric"]: (r["mean"], r["std"], r["folds"]) for r in heart_models.cross_validate(spark, "").collect()}
+    assert found == dict.fromkeys(("accuracy", "precision", "recall", "f1"), (1.0, 0.0, 5))
+    assert computed.value == 200
